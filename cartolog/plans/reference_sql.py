@@ -281,9 +281,3 @@ l AS (SELECT uid, arg_max(label, (closed_at, id)) FILTER (WHERE closed_at IS NOT
 SELECT f.uid, fr.label AS first_editor, l.last_editor, l.editors, fr.label <> l.last_editor AS switched
 FROM firsts f JOIN r fr ON fr.id = f.first_cs_id JOIN l ON l.uid = f.uid"""
 
-DUPLICATE_ID_REPORT_SQL = f"""WITH {_NORMALIZED}
-SELECT id, count(*) AS rows, count(DISTINCT filename) AS files, count(DISTINCT closed_at) AS closings
-FROM normalized GROUP BY id HAVING count(*) >= 2"""
-
-ROWS_PER_FILE_AUDIT_SQL = """
-SELECT regexp_replace(filename, '^.*/', '') AS filename, count(*) AS cnt FROM changesets GROUP BY 1 ORDER BY 1"""
