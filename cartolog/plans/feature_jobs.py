@@ -12,7 +12,9 @@ from cartolog.operators import features as ft
 from cartolog.operators import quality as qa
 from cartolog.operators.reports import latest_columns
 from cartolog.operators.wkb import geojson_to_wkb
+from cartolog.plans.build import publish, publish_summary
 from cartolog.plans.inputs import Inputs
+from cartolog.session import run_dir
 from cartolog.sources import features as fs
 
 
@@ -117,3 +119,10 @@ def approx_top_hashtags_job(spark: SparkSession, base: str) -> DataFrame:
 def stratified_changeset_sample_job(spark: SparkSession, base: str) -> DataFrame:
     """One-percent sample per editor label, seeded."""
     return ax.stratified_changeset_sample(Inputs(spark, base).clean)
+
+
+def publish_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Full build, checks and CSV export into a fresh folder; one row per report."""
+    root = run_dir(spark, "publish")
+    result = publish(spark, base, f"{root}/warehouse", f"{root}/reports")
+    return publish_summary(spark, result)
