@@ -151,3 +151,38 @@ SELECT * FROM (
          num_changes, min_lat, min_lon, max_lat, max_lon, tags
   FROM changesets WHERE ends_with(filename, 'cs_latest.parquet'))
 WHERE closed_at IS NOT NULL AND num_changes > 0"""
+
+_LATEST_FEED = f"""
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, pos DESC) AS rn
+                 FROM typed WHERE NOT quarantined) WHERE rn = 1
+)"""
+
+STREAM_CHANGESET_UPSERT_SQL = f"WITH {_RAW}, {_LATEST_FEED} SELECT {_COLS}, tags, seq AS last_seq FROM latest"
+
+
+def _stream_monthly_sql() -> str:
+    from cartolog.plans.reference_sql import _editor_case, _lower
+
+    return f"""WITH {_RAW}, {_LATEST_FEED}
+SELECT date_trunc('month', closed_at) AS cs_month, {_editor_case(_lower("tags['created_by']"))} AS created_by,
+       count(*) AS cs_count
+FROM latest WHERE closed_at IS NOT NULL GROUP BY ALL"""
+
+
+STREAM_MONTHLY_EDITOR_COUNTS_SQL = _stream_monthly_sql()
+
+STREAM_LATE_CHANGESETS_SQL = f"""WITH {_RAW},
+t AS (SELECT seq, pos, id, closed_at,
+             epoch(TIMESTAMP '2026-09-01 00:00:00' + (seq - 7200000) * INTERVAL 1 MINUTE) - epoch(closed_at) AS lag
+      FROM typed WHERE NOT quarantined AND closed_at IS NOT NULL)
+SELECT seq, pos, id, closed_at, floor(lag / 60)::BIGINT AS delay_minutes FROM t WHERE lag > 3600"""
+
+STREAM_NEW_CONTRIBUTORS_SQL = f"""WITH {_RAW}
+SELECT uid, min(seq) AS first_seq, arg_min(pos, (seq, pos)) AS first_pos, arg_min(id, (seq, pos)) AS first_id,
+       uid IN (SELECT uid FROM changesets) AS in_store
+FROM typed WHERE NOT quarantined AND uid > 0 GROUP BY uid"""
+
+STREAM_DEDUP_ELEMENTS_SQL = f"""WITH {_RAW}
+SELECT min(seq) AS seq, arg_min(pos, (seq, pos)) AS pos, arg_min(id_t, (seq, pos)) AS id_text, count(*) AS copies
+FROM typed GROUP BY element"""
