@@ -28,10 +28,10 @@ def tags_from_entries(entries: Column, key: str = "_k", value: str = "_v") -> Co
 
     Entries with a NULL key are dropped and a NULL array gives an empty map.
     """
+    keyed = F.filter(entries, lambda e: e[key].isNotNull())
     kept = F.filter(
-        entries,
-        lambda e, i: e[key].isNotNull()
-        & ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later[key] == e[key]),
+        keyed,
+        lambda e, i: ~F.exists(F.slice(keyed, i + 2, F.size(keyed)), lambda later: later[key].eqNullSafe(e[key])),
     )
     pairs = F.transform(kept, lambda e: F.struct(e[key].alias("k"), e[value].alias("v")))
     return F.coalesce(F.map_from_entries(pairs), F.create_map().cast("map<string,string>"))
