@@ -50,14 +50,15 @@ def period_boundary_copies(store: DataFrame) -> DataFrame:
     """Ids stored in two or more distinct files: the sorted file names and
     whether all copies agree in every column except the file name.
 
-    Agreement is decided per id on (min row, max row) of a total order over
-    the row values, so no id's rows are collected into one list.
+    Agreement is decided per id by comparing the smallest and largest row
+    under a total order (hash first, then the values), so no id's rows are
+    collected into one list and equal rows are recognised exactly.
     """
     rows = _canonical_row(store)
     per_id = rows.groupBy("id").agg(
         F.array_sort(F.collect_set("file")).alias("files"),
-        F.min(F.struct("fp", F.to_json("row").alias("j"))).alias("lo"),
-        F.max(F.struct("fp", F.to_json("row").alias("j"))).alias("hi"),
+        F.min(F.struct("fp", "row")).alias("lo"),
+        F.max(F.struct("fp", "row")).alias("hi"),
     )
     return per_id.where(F.size("files") >= 2).select(
         "id", "files", (F.col("lo") == F.col("hi")).alias("identical")

@@ -29,7 +29,7 @@ def stream_monthly_editor_counts_job(spark: SparkSession, base: str) -> DataFram
     Inputs(spark, base)
     paths = sf.StreamPaths(run_dir(spark, "stream-upsert"))
     sf.run_all(sf.start_changeset_upsert(spark, feed_source(base), paths))
-    return sf.monthly_editor_counts(spark, paths)
+    return sf.monthly_editor_counts(sf.changeset_state(spark, paths))
 
 
 def stream_late_changesets_job(spark: SparkSession, base: str) -> DataFrame:

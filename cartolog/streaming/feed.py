@@ -8,10 +8,8 @@ back with a reduction that makes a replayed batch harmless, so the sinks are
 effectively exactly-once without deleting anything.
 
 * ``start_changeset_upsert`` keeps the latest version of every changeset id in
-  Spark's state store (``applyInPandasWithState``) and emits, per changed id,
-  the new version and the month/label the id counted under before.  The
-  latest-state table and the live monthly counts are both derived from that
-  change log.
+  Spark's state store and appends the changed ids per batch; the latest-state
+  table and the monthly counts are reductions of that log.
 * ``start_late_changesets`` is stateless.
 * ``start_new_contributors`` and ``start_dedup_elements`` are streaming
   aggregations in update mode.
@@ -19,14 +17,11 @@ effectively exactly-once without deleting anything.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartolog.functions import editor_label, month_of, tag_lower
 from cartolog.sources.store import STORE_COLUMNS
@@ -89,82 +84,48 @@ def start_quarantine(stream: DataFrame, paths: StreamPaths, available_now: bool
 
 # ---------------------------------------------------------------- upsert state
 
-CHANGE_SCHEMA = (
-    "id bigint, created_at timestamp, closed_at timestamp, uid bigint, user string, num_changes int, "
-    "min_lat double, min_lon double, max_lat double, max_lon double, tags map<string,string>, "
-    "seq bigint, pos int, cs_month timestamp, label string, "
-    "prev_month timestamp, prev_label string, had_prev boolean"
-)
-STATE_SCHEMA = "seq bigint, pos int, cs_month timestamp, label string"
-
-
-def _latest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the last delivered version of one id; emit it with what it replaced."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["seq", "pos"]).iloc[-1]
-        if best is None or (top["seq"], top["pos"]) > (best["seq"], best["pos"]):
-            best = top
-    if best is None:
-        return
-    if state.exists:
-        p_seq, p_pos, p_month, p_label = state.get
-        if (best["seq"], best["pos"]) <= (p_seq, p_pos):
-            return
-        prev = (p_month, p_label, True)
-    else:
-        prev = (None, None, False)
-    month = None if pd.isna(best["cs_month"]) else best["cs_month"]
-    state.update((int(best["seq"]), int(best["pos"]), month, best["label"]))
-    row = {c: [best[c]] for c in best.index}
-    row.update(prev_month=[prev[0]], prev_label=[prev[1]], had_prev=[prev[2]])
-    yield pd.DataFrame(row)
-
 
 def start_changeset_upsert(
     spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> list[StreamingQuery]:
-    """Start the upsert job and its quarantine; returns both queries."""
+    """Start the upsert job and its quarantine; returns both queries.
+
+    The latest version of every id lives in Spark's state store: a streaming
+    ``max_by`` over delivery order (seq, pos), so the upsert is combined in
+    the JVM and checkpointed with the query.  Each micro-batch appends the ids
+    it changed, with the batch id, to the output log.
+    """
     stream = feed_stream(spark, source, max_files_per_trigger)
-    rows = parsed_feed(stream).withColumns(
-        {
-            "cs_month": month_of(F.col("closed_at")),
-            "label": editor_label(tag_lower(F.col("tags"), "created_by")),
-        }
-    )
-    changes = rows.groupBy("id").applyInPandasWithState(
-        _latest_version, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    version = F.struct(*STORE_COLUMNS, "seq", "pos")
+    latest = parsed_feed(stream).groupBy("id").agg(F.max_by(version, F.struct("seq", "pos")).alias("v"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(paths.output)
+        out = batch.select(*[F.col(f"v.{c}").alias(c) for c in (*STORE_COLUMNS, "seq", "pos")])
+        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(paths.output)
 
-    upsert = _writer(changes, paths.checkpoint("upsert"), available_now).foreachBatch(append).start()
+    upsert = _writer(latest, paths.checkpoint("upsert"), available_now).outputMode("update").foreachBatch(append).start()
     return [upsert, start_quarantine(stream, paths, available_now)]
 
 
 def changeset_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The latest version of every changeset id with the seq it was delivered in."""
+    """The latest version of every changeset id with the seq it was delivered in.
+
+    The log holds one row per id per batch that changed it (a replayed batch
+    repeats identical rows), so the latest delivery per id is the state.
+    """
     log = spark.read.parquet(paths.output)
     best = log.groupBy("id").agg(F.max_by(F.struct(*STORE_COLUMNS, "seq"), F.struct("seq", "pos")).alias("v"))
     return best.select(*[F.col(f"v.{c}").alias(c) for c in STORE_COLUMNS], F.col("v.seq").alias("last_seq"))
 
 
-def monthly_editor_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Changesets per month and editor label over the latest versions.
-
-    Each change adds one at its new (month, label) and removes one at the
-    (month, label) it replaced; rows of a replayed batch are counted once.
-    """
-    log = spark.read.parquet(paths.output).dropDuplicates(["batch_id", "id"])
-    plus = log.where(F.col("cs_month").isNotNull()).select("cs_month", F.col("label").alias("created_by"), F.lit(1).alias("d"))
-    minus = log.where(F.col("had_prev") & F.col("prev_month").isNotNull()).select(
-        F.col("prev_month").alias("cs_month"), F.col("prev_label").alias("created_by"), F.lit(-1).alias("d")
-    )
-    counts = plus.unionByName(minus).groupBy("cs_month", "created_by").agg(F.sum("d").cast("long").alias("cs_count"))
-    return counts.where(F.col("cs_count") > 0)
+def monthly_editor_counts(state: DataFrame) -> DataFrame:
+    """Changesets per UTC month of closing and editor label over the latest
+    versions: a later version that moves an id counts only where it now is."""
+    closed = state.where(F.col("closed_at").isNotNull())
+    return closed.groupBy(
+        month_of(F.col("closed_at")).alias("cs_month"),
+        editor_label(tag_lower(F.col("tags"), "created_by")).alias("created_by"),
+    ).agg(F.count(F.lit(1)).alias("cs_count"))
 
 
 # ----------------------------------------------------------- late deliveries
