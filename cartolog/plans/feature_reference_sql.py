@@ -87,3 +87,11 @@ FROM r GROUP BY id HAVING count(DISTINCT file) >= 2"""
 APPROX_ACTIVE_USERS_EXACT_SQL = f"""WITH {_NORMALIZED}, {_CLEAN}
 SELECT date_trunc('month', closed_at) AS cs_month, count(DISTINCT uid) FILTER (WHERE uid > 0) AS users, count(*) AS changesets
 FROM clean WHERE closed_at IS NOT NULL GROUP BY ALL"""
+
+QUARANTINED_FEATURE_LINES_SQL = """
+WITH body AS (
+  SELECT line_no, line, CASE WHEN starts_with(line, chr(30)) THEN substr(line, 2) ELSE line END AS b FROM feature_lines
+)
+SELECT line_no, line FROM body
+WHERE NOT CASE WHEN json_valid(b) THEN json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.properties') = 'OBJECT', false)
+              ELSE false END"""

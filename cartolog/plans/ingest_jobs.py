@@ -105,3 +105,8 @@ def changesets_to_xml_job(spark: SparkSession, base: str) -> DataFrame:
     path = run_dir(spark, "xml")
     sx.write_changesets_xml(rows, path)
     return sx.parse_elements(sx.read_changeset_xml(spark, path))
+
+
+def quarantined_feed_elements_job(spark: SparkSession, base: str) -> DataFrame:
+    """Feed elements set aside by ingest (malformed timestamps or unreadable XML)."""
+    return sx.quarantined_elements(Inputs(spark, base).table("changeset_feed"), keep=("seq", "pos"))

@@ -186,3 +186,5 @@ FROM typed WHERE NOT quarantined AND uid > 0 GROUP BY uid"""
 STREAM_DEDUP_ELEMENTS_SQL = f"""WITH {_RAW}
 SELECT min(seq) AS seq, arg_min(pos, (seq, pos)) AS pos, arg_min(id_t, (seq, pos)) AS id_text, count(*) AS copies
 FROM typed GROUP BY element"""
+
+QUARANTINED_FEED_ELEMENTS_SQL = f"WITH {_RAW} SELECT seq, pos, element FROM typed WHERE quarantined"
