@@ -239,3 +239,29 @@ def review_requests_by_editor(clean: DataFrame, review_ids: DataFrame) -> DataFr
         F.count(F.when(F.col("_rq"), 1)).alias("review_requested"),
     )
     return agg.withColumn("share", (F.col("review_requested") / F.col("changesets")).cast("double"))
+
+
+def host_share_by_month(monthly_hosts_report: DataFrame) -> DataFrame:
+    """Each host label's share of its month's changesets (months known only)."""
+    m = monthly_hosts_report.where(F.col("cs_month").isNotNull())
+    totals = m.groupBy("cs_month").agg(F.sum("cs_count").alias("month_total"))
+    return m.join(totals, "cs_month").select(
+        "cs_month", "host", "cs_count", "month_total",
+        (F.col("cs_count") / F.col("month_total")).cast("double").alias("share"),
+    )
+
+
+def editor_versions_by_month(clean: DataFrame) -> DataFrame:
+    """Changesets per UTC month, editor label and raw (lower-cased) editor
+    string, with the string's share of its label in that month; follows how
+    quickly contributors move to new editor releases."""
+    c = clean.where(F.col("closed_at").isNotNull())
+    per = c.groupBy(month_of(F.col("closed_at")).alias("cs_month"), F.col("created_by").alias("version")).agg(
+        F.count(F.lit(1)).alias("changesets")
+    )
+    labelled = per.withColumn("created_by", editor_label(F.col("version")))
+    totals = labelled.groupBy("cs_month", "created_by").agg(F.sum("changesets").alias("label_total"))
+    return labelled.join(totals, ["cs_month", "created_by"]).select(
+        "cs_month", "created_by", "version", "changesets",
+        (F.col("changesets") / F.col("label_total")).cast("double").alias("share_of_label"),
+    )

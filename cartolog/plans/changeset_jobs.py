@@ -185,3 +185,13 @@ def top_users_by_month_job(spark: SparkSession, base: str) -> DataFrame:
 def editor_switchers_job(spark: SparkSession, base: str) -> DataFrame:
     """First and latest editor of each contributor."""
     return us.editor_switchers(Inputs(spark, base).clean)
+
+
+def host_share_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each host label's share of its month."""
+    return rp.host_share_by_month(monthly_hosts_job(spark, base))
+
+
+def editor_versions_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Raw editor strings per month within each editor label."""
+    return rp.editor_versions_by_month(Inputs(spark, base).clean)

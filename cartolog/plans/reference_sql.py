@@ -281,3 +281,18 @@ l AS (SELECT uid, arg_max(label, (closed_at, id)) FILTER (WHERE closed_at IS NOT
 SELECT f.uid, fr.label AS first_editor, l.last_editor, l.editors, fr.label <> l.last_editor AS switched
 FROM firsts f JOIN r fr ON fr.id = f.first_cs_id JOIN l ON l.uid = f.uid"""
 
+
+HOST_SHARE_BY_MONTH_SQL = f"""WITH {_NORMALIZED}, {_CLEAN},
+m AS (SELECT date_trunc('month', closed_at) AS cs_month, {_host_label('host')} AS host, count(*) AS cs_count
+      FROM clean GROUP BY ALL)
+SELECT cs_month, host, cs_count, sum(cs_count) OVER (PARTITION BY cs_month)::BIGINT AS month_total,
+       cs_count / sum(cs_count) OVER (PARTITION BY cs_month) AS share
+FROM m WHERE cs_month IS NOT NULL"""
+
+EDITOR_VERSIONS_BY_MONTH_SQL = f"""WITH {_NORMALIZED}, {_CLEAN},
+v AS (SELECT date_trunc('month', closed_at) AS cs_month, {_editor_case('created_by')} AS created_by,
+             created_by AS version, count(*) AS changesets
+      FROM clean WHERE closed_at IS NOT NULL GROUP BY ALL)
+SELECT cs_month, created_by, version, changesets,
+       changesets / sum(changesets) OVER (PARTITION BY cs_month, created_by) AS share_of_label
+FROM v"""
