@@ -39,13 +39,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every vertex with an edge points to exactly one smaller centre
     and no centre points anywhere: then each star is one component."""
-    leaves = edges.select(F.col("src").alias("v"))
-    centres = edges.select(F.col("dst").alias("v"))
-    return (
-        edges.where(F.col("dst") > F.col("src")).isEmpty()
-        and edges.groupBy("src").count().where(F.col("count") > 1).isEmpty()
-        and leaves.join(centres, "v", "left_semi").isEmpty()
+    per_leaf = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.max("dst").alias("hi"))
+    centres = edges.select(F.col("dst").alias("src")).distinct()
+    bad = per_leaf.where((F.col("n") > 1) | (F.col("hi") > F.col("src"))).select("src").unionByName(
+        per_leaf.select("src").join(centres, "src", "left_semi")
     )
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
