@@ -89,3 +89,15 @@ SELECT e.osm_type, e.id, e.changeset AS changeset_id, {_editor_case('c.created_b
        map_contains(e.tags, 'shop') AS is_shop, map_contains(e.tags, 'opening_hours') AS has_opening_hours
 FROM entities e LEFT JOIN clean c ON c.id = e.changeset
 WHERE map_contains(e.tags, 'amenity')"""
+
+ROAD_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE roads AS (SELECT id, refs FROM osm_ways WHERE map_contains(tags, 'highway')),
+uses AS (SELECT DISTINCT id AS way, unnest(refs) AS node FROM roads),
+edges AS (SELECT DISTINCT a.way AS src, b.way AS dst FROM uses a JOIN uses b ON a.node = b.node),
+reach(way, comp) AS (
+  SELECT id, id FROM roads
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.way
+),
+labelled AS (SELECT way, min(comp) AS component_id FROM reach GROUP BY way)
+SELECT way AS way_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_ways FROM labelled"""

@@ -95,3 +95,17 @@ WITH body AS (
 SELECT line_no, line FROM body
 WHERE NOT CASE WHEN json_valid(b) THEN json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.properties') = 'OBJECT', false)
               ELSE false END"""
+
+PUBLISH_REPORTS_SQL = f"""{_ALL},
+checks AS ({QUALITY_GATE_SQL.split(_ALL, 1)[1]}),
+ok AS (SELECT bool_and(failures = 0) AS exported FROM checks),
+monthly_editors AS (
+  SELECT date_trunc('month', closed_at), {_editor_case('c.created_by')}, count(*)
+  FROM clean c GROUP BY ALL),
+monthly_hosts AS (
+  SELECT date_trunc('month', closed_at), CASE WHEN host IS NULL OR host = '' THEN 'no_data'
+         WHEN host = 'http_host' THEN 'http_host' ELSE split_part(host, '/', 1) END, count(*)
+  FROM clean GROUP BY ALL)
+SELECT 'amenity_editors' AS report, (SELECT exported FROM ok) AS exported, (SELECT count(*) FROM amen) AS rows
+UNION ALL SELECT 'monthly_editors', (SELECT exported FROM ok), (SELECT count(*) FROM monthly_editors)
+UNION ALL SELECT 'monthly_hosts', (SELECT exported FROM ok), (SELECT count(*) FROM monthly_hosts)"""

@@ -25,6 +25,7 @@ def _row(i, closed, uid, editor, host, fname="p/cs_2024.parquet"):
     return (i, closed - dt.timedelta(hours=1), closed, uid, None if uid == 0 else f"u{uid}", 1, 0.0, 0.0, 0.0, 0.0, tags, fname)
 
 
+# Made-up changesets for the test.
 ROWS = [
     _row(1, T(2024, 1, 1, 0, 30), 7, "iD 2.27", "https://www.openstreetmap.org/edit", "p/cs_2023.parquet"),
     _row(1, T(2024, 1, 1, 0, 30), 7, "iD 2.27", "https://www.openstreetmap.org/edit"),
@@ -60,6 +61,7 @@ def test_models(spark):
 
 def test_amenities(spark):
     clean = _clean(spark)
+    # Made-up feature lines, two of them deliberately broken.
     lines = spark.createDataFrame(
         [
             (1, '\u001e{"type":"Feature","properties":{"@changeset":1,"amenity":"cafe","shop":"no"}}'),
