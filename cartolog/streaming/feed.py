@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +43,10 @@ class StreamPaths:
     def output(self) -> str:
         return f"{self.root}/output"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -101,21 +106,58 @@ def start_changeset_upsert(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*[F.col(f"v.{c}").alias(c) for c in (*STORE_COLUMNS, "seq", "pos")])
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(paths.output)
+        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(paths.output)
 
     upsert = _writer(latest, paths.checkpoint("upsert"), available_now).outputMode("update").foreachBatch(append).start()
     return [upsert, start_quarantine(stream, paths, available_now)]
 
 
+_VERSION_COLUMNS = (*STORE_COLUMNS, "seq", "pos")
+
+
+def _latest_snapshot(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame | None, int]:
+    """The newest compacted state and the last batch id it covers (-1 if none)."""
+    try:
+        snaps = spark.read.parquet(paths.snapshots)
+    except AnalysisException:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.where(F.col("upto") == upto).select(*_VERSION_COLUMNS), upto
+
+
+def _reduced_versions(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, int]:
+    """Latest version per id (with seq and pos) from the newest snapshot plus
+    the log batches after it, and the last batch id included."""
+    snapshot, upto = _latest_snapshot(spark, paths)
+    log = spark.read.parquet(paths.output).where(F.col("batch_id") > upto)
+    last = log.agg(F.max("batch_id")).first()[0]
+    rows = log.select(*_VERSION_COLUMNS)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    best = rows.groupBy("id").agg(F.max_by(F.struct(*_VERSION_COLUMNS), F.struct("seq", "pos")).alias("v"))
+    state = best.select(*[F.col(f"v.{c}").alias(c) for c in _VERSION_COLUMNS])
+    return state, upto if last is None else last
+
+
+def compact_changeset_state(spark: SparkSession, paths: StreamPaths) -> int:
+    """Fold the log into a new snapshot ``snapshots/upto=<batch id>`` and return
+    that batch id.  Readers then skip the older log batches (partition
+    pruning on ``batch_id``); nothing is deleted."""
+    state, last = _reduced_versions(spark, paths)
+    _, upto = _latest_snapshot(spark, paths)
+    if last > upto:
+        state.write.mode("errorifexists").parquet(f"{paths.snapshots}/upto={last}")
+    return last
+
+
 def changeset_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest version of every changeset id with the seq it was delivered in.
 
     The log holds one row per id per batch that changed it (a replayed batch
     repeats identical rows), so the latest delivery per id is the state.
     """
-    log = spark.read.parquet(paths.output)
-    best = log.groupBy("id").agg(F.max_by(F.struct(*STORE_COLUMNS, "seq"), F.struct("seq", "pos")).alias("v"))
-    return best.select(*[F.col(f"v.{c}").alias(c) for c in STORE_COLUMNS], F.col("v.seq").alias("last_seq"))
+    state, _ = _reduced_versions(spark, paths)
+    return state.select(*STORE_COLUMNS, F.col("seq").alias("last_seq"))
 
 
 def monthly_editor_counts(state: DataFrame) -> DataFrame:

@@ -20,10 +20,15 @@ def test_upsert_restart(spark, sf001, scratch):
     _deliver(spark, sf001, f"{src}/part1", parts[1])
     paths = sf.StreamPaths(f"{scratch}/upsert")
     sf.run_all(sf.start_changeset_upsert(spark, f"{src}/*", paths, max_files_per_trigger=1))
+    first_upto = sf.compact_changeset_state(spark, paths)
+    assert first_upto >= 1
     _deliver(spark, sf001, f"{src}/part2", parts[2])
     sf.run_all(sf.start_changeset_upsert(spark, f"{src}/*", paths, max_files_per_trigger=1))
     # A third start with nothing new must change nothing.
     sf.run_all(sf.start_changeset_upsert(spark, f"{src}/*", paths))
+    before_second = sorted(tuple(r) for r in sf.changeset_state(spark, paths).select("id", "last_seq").collect())
+    assert sf.compact_changeset_state(spark, paths) > first_upto
+    assert sorted(tuple(r) for r in sf.changeset_state(spark, paths).select("id", "last_seq").collect()) == before_second
     once = sf.StreamPaths(f"{scratch}/once")
     sf.run_all(sf.start_changeset_upsert(spark, f"{sf001}/changeset_fee[d].parquet", once))
 
