@@ -44,8 +44,7 @@ def changeset_xml_to_store_job(spark: SparkSession, base: str) -> DataFrame:
 def changeset_xml_flat_job(spark: SparkSession, base: str) -> DataFrame:
     """Raw changeset XML to flat rows (four tags as columns); returns the written rows."""
     i = Inputs(spark, base)
-    r = sx.with_raw(i.table("changeset_feed"))
-    flat = r.where(~sx.is_quarantined(F.col("x"))).select(*sx.flat_columns(F.col("x")))
+    flat = sx.flat_elements(i.table("changeset_feed"))
     path = run_dir(spark, "flat")
     flat.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartolog.functions import editor_label, month_of, tag_lower
 from cartolog.sources.store import STORE_COLUMNS
-from cartolog.sources.xml import is_quarantined, typed_columns, with_raw
+from cartolog.sources.xml import is_quarantined, parse_elements, with_raw
 
 FEED_SCHEMA = "seq bigint, pos int, element string"
 FEED_EPOCH_SEQ = 7200000
@@ -75,8 +75,7 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool):
 
 def parsed_feed(stream: DataFrame) -> DataFrame:
     """Readable elements as typed rows with their delivery order."""
-    r = with_raw(stream)
-    return r.where(~is_quarantined(F.col("x"))).select("seq", "pos", *typed_columns(F.col("x")))
+    return parse_elements(stream, keep=("seq", "pos"))
 
 
 def start_quarantine(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
