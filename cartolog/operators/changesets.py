@@ -22,9 +22,10 @@ CLEAN_COLUMNS = ("id", "closed_at", "created_by", "uid", "host")
 FACT_COLUMNS = NORMALIZED_COLUMNS[:-1]
 
 
-def normalize_changesets(store: DataFrame) -> DataFrame:
+def normalize_changesets(store: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keep ten attributes, promote three lower-cased tags and the normalized
-    host, and strip the directory from ``filename``.  One row per input row."""
+    host, and strip the directory from ``filename``.  One row per input row.
+    ``extra`` names further input columns to carry along."""
     t = F.col("tags")
     return store.select(
         "id", "created_at", "closed_at", "uid", "user", "num_changes",
@@ -34,6 +35,7 @@ def normalize_changesets(store: DataFrame) -> DataFrame:
         normalize_host(tag(t, "host")).alias("host"),
         tag_lower(t, "hashtags").alias("hashtags"),
         base_name(F.col("filename")).alias("filename"),
+        *extra,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartolog.functions import editor_label, host_family, host_label, month_of, normalize_host, tag, year_of
-from cartolog.operators.changesets import FACT_COLUMNS, _pick_latest
+from cartolog.operators.changesets import FACT_COLUMNS, _pick_latest, normalize_changesets
 
 # Tie-break order of changeset_facts after the closing time.
 _FACT_TIE = ["created_by", "uid", "host"] + [
@@ -265,3 +265,28 @@ def editor_versions_by_month(clean: DataFrame) -> DataFrame:
         "cs_month", "created_by", "version", "changesets",
         (F.col("changesets") / F.col("label_total")).cast("double").alias("share_of_label"),
     )
+
+
+def latest_with_tag(store: DataFrame, key: str) -> DataFrame:
+    """(id, closed_at, <key>) of each id's latest version: chosen as in
+    ``clean_changesets`` (latest closing, then created_by, uid, host), with the
+    tag value itself as the last tie-break."""
+    normalized = normalize_changesets(store.withColumn("_tag", tag(F.col("tags"), key)), extra=("_tag",))
+    picked = _pick_latest(
+        normalized.select("id", "closed_at", "created_by", "uid", "host", "_tag"),
+        ["created_by", "uid", "host", "_tag"],
+        ("id", "closed_at", "_tag"),
+    )
+    return picked.withColumnRenamed("_tag", key)
+
+
+def locale_share_by_year(facts_locale: DataFrame) -> DataFrame:
+    """Changesets per UTC year and editor locale tag (NULL when absent), with
+    the locale's share of the year; shows where the mapping community works
+    from over time.  Input: latest versions with ``closed_at`` and ``locale``."""
+    f = facts_locale.where(F.col("closed_at").isNotNull())
+    per = f.groupBy(year_of(F.col("closed_at")).alias("year"), "locale").agg(F.count(F.lit(1)).alias("changesets"))
+    totals = per.groupBy("year").agg(F.sum("changesets").alias("year_total"))
+    return per.join(totals, "year").select(
+        "year", "locale", "changesets", (F.col("changesets") / F.col("year_total")).cast("double").alias("share")
+    )

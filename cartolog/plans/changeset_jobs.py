@@ -195,3 +195,10 @@ def host_share_by_month_job(spark: SparkSession, base: str) -> DataFrame:
 def editor_versions_by_month_job(spark: SparkSession, base: str) -> DataFrame:
     """Raw editor strings per month within each editor label."""
     return rp.editor_versions_by_month(Inputs(spark, base).clean)
+
+
+
+def locale_share_by_year_job(spark: SparkSession, base: str) -> DataFrame:
+    """Changesets per year and editor locale of their latest version."""
+    i = Inputs(spark, base)
+    return rp.locale_share_by_year(rp.latest_with_tag(i.store, "locale"))

@@ -126,3 +126,9 @@ def publish_reports_job(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "publish")
     result = publish(spark, base, f"{root}/warehouse", f"{root}/reports")
     return publish_summary(spark, result)
+
+
+def amenity_last_edit_age_job(spark: SparkSession, base: str) -> DataFrame:
+    """Days since each amenity's last changeset closed, against the newest changeset."""
+    i = Inputs(spark, base)
+    return ft.amenity_last_edit_age(ft.amenity_rows(_features(i), i.clean), i.clean)

@@ -109,3 +109,8 @@ monthly_hosts AS (
 SELECT 'amenity_editors' AS report, (SELECT exported FROM ok) AS exported, (SELECT count(*) FROM amen) AS rows
 UNION ALL SELECT 'monthly_editors', (SELECT exported FROM ok), (SELECT count(*) FROM monthly_editors)
 UNION ALL SELECT 'monthly_hosts', (SELECT exported FROM ok), (SELECT count(*) FROM monthly_hosts)"""
+
+AMENITY_LAST_EDIT_AGE_SQL = f"""{_ALL}
+SELECT changeset_id, osm_type, amenity, created_by, closed_at,
+       floor((epoch((SELECT max(closed_at) FROM clean)) - epoch(closed_at)) / 86400)::BIGINT AS age_days
+FROM amen WHERE known AND closed_at IS NOT NULL"""

@@ -296,3 +296,12 @@ v AS (SELECT date_trunc('month', closed_at) AS cs_month, {_editor_case('created_
 SELECT cs_month, created_by, version, changesets,
        changesets / sum(changesets) OVER (PARTITION BY cs_month, created_by) AS share_of_label
 FROM v"""
+
+LOCALE_SHARE_BY_YEAR_SQL = f"""WITH {_NORMALIZED.replace("FROM changesets", "FROM (SELECT *, tags['locale'] AS _tag FROM changesets)").replace("AS filename", "AS filename, _tag")},
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY closed_at DESC NULLS LAST,
+           created_by ASC NULLS LAST, uid ASC NULLS LAST, host ASC NULLS LAST, _tag ASC NULLS LAST) AS rn
+    FROM normalized) WHERE rn = 1 AND closed_at IS NOT NULL
+),
+per AS (SELECT year(closed_at)::INT AS year, _tag AS locale, count(*) AS changesets FROM latest GROUP BY ALL)
+SELECT year, locale, changesets, changesets / sum(changesets) OVER (PARTITION BY year) AS share FROM per"""
