@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartolog.operators.joins import skew_split_join
+
 MAX_ROUNDS = 64
 
 
@@ -71,7 +73,7 @@ def road_network_components(ways: DataFrame) -> DataFrame:
     roads = ways.where(F.map_contains_key("tags", F.lit("highway")))
     uses = roads.select(F.col("id").alias("way"), F.explode("refs").alias("node")).distinct()
     hub = uses.groupBy("node").agg(F.min("way").alias("hub"))
-    edges = uses.join(hub, "node").select(F.col("way").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
+    edges = skew_split_join(uses, hub, "node").select(F.col("way").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
     comp = connected_components(edges)
     all_ways = roads.select(F.col("id").alias("way_id"))
     labelled = all_ways.join(comp.withColumnRenamed("vertex", "way_id"), "way_id", "left").select(
