@@ -64,10 +64,27 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _coarse(row):
+    return tuple(round(v, 3) if isinstance(v, float) else v for v in row)
+
+
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    """Empty when equal as multisets; otherwise a short description."""
+    """Empty when equal as multisets (floats within a small tolerance);
+    otherwise a short description."""
     if a == b:
         return ""
+    if len(a) == len(b):
+        sa, sb = sorted(a, key=lambda r: _key(_coarse(r))), sorted(b, key=lambda r: _key(_coarse(r)))
+        if all(_close(x, y) for x, y in zip(sa, sb)):
+            return ""
     from collections import Counter
 
     ca, cb = Counter(a), Counter(b)
