@@ -39,31 +39,32 @@ def normalize_changesets(store: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     )
 
 
-def _asc_nulls_last(c: Column) -> list[Column]:
-    return [c.isNull(), c]
-
+def _pick_latest(df: DataFrame, tie_break: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """One row per id: the latest closed_at first (NULL last), then the
+    ``tie_break`` columns ascending with NULLs last.
 
-def _latest_key(extra: list[str]) -> list[Column]:
-    """Sort key, ascending, that puts the latest closed_at first (NULL last),
-    then the tie-break columns ascending with NULLs last."""
+    A single ``min`` over a struct sort key, so rows of a hot id are combined
+    map-side before the shuffle.  Columns that are part of the key are read
+    back from it rather than carried twice, which keeps the shuffled rows small.
+    """
     closed = F.col("closed_at")
-    key = [closed.isNull(), -F.unix_micros(closed)]
-    for name in extra:
-        key += _asc_nulls_last(F.col(name))
-    return key
-
-
-def _pick_latest(df: DataFrame, tie_break: list[str], columns: tuple[str, ...]) -> DataFrame:
-    """One row per id: the first by ``_latest_key``; a single ``min`` over a
-    struct, so rows of a hot id are combined map-side before the shuffle."""
-    key = _latest_key(tie_break)
-    payload = [F.col(c) for c in columns if c != "id"]
-    packed = F.struct(
-        *[k.alias(f"k{i}") for i, k in enumerate(key)],
-        *[p.alias(f"v_{c}") for p, c in zip(payload, [c for c in columns if c != "id"])],
-    )
-    best = df.groupBy("id").agg(F.min(packed).alias("best"))
-    return best.select("id", *[F.col(f"best.v_{c}").alias(c) for c in columns if c != "id"])
+    key = [closed.isNull().alias("n_closed_at"), (-F.unix_micros(closed)).alias("k_closed_at")]
+    for name in tie_break:
+        key += [F.col(name).isNull().alias(f"n_{name}"), F.col(name).alias(f"k_{name}")]
+    keyed = {"closed_at", *tie_break}
+    payload = [F.col(c).alias(f"v_{c}") for c in columns if c != "id" and c not in keyed]
+    best = df.groupBy("id").agg(F.min(F.struct(*key, *payload)).alias("best"))
+    out = []
+    for c in columns:
+        if c == "id":
+            out.append(F.col("id"))
+        elif c == "closed_at":
+            out.append(F.timestamp_micros(-F.col("best.k_closed_at")).alias("closed_at"))
+        elif c in keyed:
+            out.append(F.col(f"best.k_{c}").alias(c))
+        else:
+            out.append(F.col(f"best.v_{c}").alias(c))
+    return best.select(*out)
 
 
 def clean_changesets(normalized: DataFrame) -> DataFrame:
