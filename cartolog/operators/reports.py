@@ -127,7 +127,7 @@ def host_editor_matrix(clean: DataFrame) -> DataFrame:
 
 def split_list(c: Column) -> Column:
     """Distinct non-empty pieces of a ';'-separated list, each trimmed of white space."""
-    pieces = F.transform(F.split(c, ";"), lambda p: F.regexp_replace(p, r"^\s+|\s+$", ""))
+    pieces = F.transform(F.split(c, ";"), lambda p: F.regexp_replace(p, r"(?U)^\s+|\s+$", ""))
     return F.array_distinct(F.filter(pieces, lambda p: p != ""))
 
 
@@ -212,7 +212,7 @@ def anonymous_share_by_year(clean: DataFrame) -> DataFrame:
 def flagged_ids(store: DataFrame, key: str, value: str = "yes") -> DataFrame:
     """Distinct ids of store rows whose tag ``key`` equals ``value`` after
     trimming white space and ignoring case."""
-    v = F.lower(F.regexp_replace(tag(F.col("tags"), key), r"^\s+|\s+$", ""))
+    v = F.lower(F.regexp_replace(tag(F.col("tags"), key), r"(?U)^\s+|\s+$", ""))
     return store.where(v == value).select("id").distinct()
 
 
