@@ -104,9 +104,16 @@ def with_editor_label(df: DataFrame, source: str = "created_by", target: str = "
     return df.withColumn(target, editor_label(F.col(source)))
 
 
-def _hour_bucket(ts: Column) -> Column:
-    """Hour number of an instant; NULL instants sort after every hour."""
-    return F.coalesce(F.floor(F.unix_seconds(ts) / 3600), F.lit(2**62).cast("long"))
+OPEN_BUCKET_IDS = 100_000
+
+
+def _order_bucket(ts: Column, tie: Column) -> Column:
+    """Bucket preserving the order (ts ascending, NULLs last, then tie): the
+    hour of the instant, or for NULL instants a range of ``tie`` values
+    placed after every hour, so no bucket holds all of a user's open rows."""
+    hour = F.floor(F.unix_seconds(ts) / 3600)
+    open_range = F.lit(2**62).cast("long") + F.floor(tie / OPEN_BUCKET_IDS)
+    return F.when(ts.isNull(), open_range).otherwise(hour)
 
 
 def rank_in_time_order(df: DataFrame, key: str, order_ts: str, tie: str) -> DataFrame:
@@ -114,10 +121,11 @@ def rank_in_time_order(df: DataFrame, key: str, order_ts: str, tie: str) -> Data
     ``order_ts`` ascending (NULLs last) then ``tie``.
 
     One key may hold a large share of all rows (a bot account), so rows are
-    ranked within (key, hour) buckets and shifted by the row counts of the
-    key's earlier buckets; no single task sees a whole key.
+    ranked within (key, hour) buckets (rows without a time: (key, range of
+    ``tie``)) and shifted by the row counts of the key's earlier buckets; no
+    single task sees a whole key.
     """
-    bucketed = df.withColumn("_bucket", _hour_bucket(F.col(order_ts)))
+    bucketed = df.withColumn("_bucket", _order_bucket(F.col(order_ts), F.col(tie)))
     counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -47,3 +47,8 @@ def test_sessions_equal_direct_window(spark):
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.where("uid = 77").count() > 10
+
+
+def test_sequence_with_many_open_buckets(spark, monkeypatch):
+    monkeypatch.setattr(cs, "OPEN_BUCKET_IDS", 7)
+    test_sequence_equals_direct_window(spark)
