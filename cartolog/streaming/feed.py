@@ -17,6 +17,7 @@ effectively exactly-once without deleting anything.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -198,12 +199,20 @@ def start_new_contributors(
     spark: SparkSession, source: str, store_uids: DataFrame, paths: StreamPaths, available_now: bool = True
 ) -> StreamingQuery:
     """Track each registered uid's first delivered element and whether the
-    stored history knows the uid (a stream-static join per batch)."""
+    stored history knows the uid.
+
+    The store's distinct uids are written once per start of the job (under
+    the job's folder); each micro-batch then checks only its own uids against
+    that table, with the batch side broadcast, instead of rescanning the store.
+    """
+    known_path = f"{paths.root}/known_uids/{uuid.uuid4().hex}"
+    store_uids.select("uid").where(F.col("uid") > 0).distinct().write.parquet(known_path)
     parsed = parsed_feed(feed_stream(spark, source)).where(F.col("uid") > 0)
     first = parsed.groupBy("uid").agg(F.min(F.struct("seq", "pos", "id")).alias("f"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        known = store_uids.select("uid").distinct().withColumn("in_store", F.lit(True))
+        uids = F.broadcast(batch.select("uid"))
+        known = spark.read.parquet(known_path).join(uids, "uid", "left_semi").withColumn("in_store", F.lit(True))
         out = batch.join(known, "uid", "left").select(
             "uid", F.col("f.seq").alias("first_seq"), F.col("f.pos").alias("first_pos"), F.col("f.id").alias("first_id"),
             F.coalesce("in_store", F.lit(False)).alias("in_store"), F.lit(batch_id).alias("batch_id"),
