@@ -11,6 +11,7 @@ from cartolog.operators.multipolygons import assemble_multipolygons
 from cartolog.plans.inputs import Inputs
 from cartolog.session import shared_dir
 from cartolog.sources.entities import read_entities
+from cartolog.sources.pbf import read_pbf
 
 
 def filter_entity_tags_job(spark: SparkSession, base: str) -> DataFrame:
@@ -78,5 +79,5 @@ def entity_amenity_editors_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_pbf_extract_job(spark: SparkSession, base: str) -> DataFrame:
-    """Entity counts per type of the decoded extract."""
-    return en.filter_entity_tags(*read_entities(spark, base)).groupBy("osm_type").count()
+    """Entities decoded from the PBF extract files (``*.pbf``) in a folder."""
+    return read_pbf(spark, base)
