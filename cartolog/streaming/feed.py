@@ -252,6 +252,20 @@ def start_dedup_elements(spark: SparkSession, source: str, paths: StreamPaths, a
     return _writer(agg, paths.checkpoint("dedup"), available_now).outputMode("update").foreachBatch(append).start()
 
 
+def dedup_within(stream: DataFrame, delay: str) -> DataFrame:
+    """Drop re-sends of an element delivered within ``delay`` (e.g. '7 days')
+    of its first delivery, keeping the first one.
+
+    A bounded-state alternative to ``start_dedup_elements`` for feeds whose
+    re-sends arrive within a known time: the watermark on the delivery time
+    of each file lets Spark expire old digests from the state store.
+    """
+    delivered = stream.withColumn("delivered_at", file_start(F.col("seq"))).withColumn(
+        "digest", F.sha2(F.col("element"), 256)
+    )
+    return delivered.withWatermark("delivered_at", delay).dropDuplicatesWithinWatermark(["digest"])
+
+
 def distinct_elements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per distinct element: first delivery, raw id and number of copies."""
     log = spark.read.parquet(paths.output)

@@ -58,3 +58,24 @@ def test_dedup_restart(spark, sf001, scratch):
     feed = spark.read.parquet(f"{sf001}/changeset_feed.parquet")
     assert got.count() == feed.select("element").distinct().count()
     assert got.agg(F.sum("copies")).first()[0] == feed.count()
+
+
+def test_dedup_within_watermark(spark, sf001, scratch):
+    out = f"{scratch}/within"
+    stream = sf.feed_stream(spark, f"{sf001}/changeset_fee[d].parquet")
+
+    def append(batch, batch_id):
+        batch.select("seq", "pos", "element").write.mode("append").parquet(out)
+
+    q = (
+        sf.dedup_within(stream, "36500 days")
+        .writeStream.option("checkpointLocation", f"{scratch}/ck")
+        .trigger(availableNow=True)
+        .foreachBatch(append)
+        .start()
+    )
+    q.awaitTermination()
+    feed = spark.read.parquet(f"{sf001}/changeset_feed.parquet")
+    got = spark.read.parquet(out)
+    assert got.count() == feed.select("element").distinct().count()
+    assert got.select("element").distinct().count() == got.count()
