@@ -52,11 +52,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(vertex, component) for every vertex that has an edge; the component is
     the smallest vertex id in it.  ``edges`` has columns src and dst."""
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    # A round leaves a star forest unchanged, so the first test comes after one.
     for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
