@@ -13,6 +13,8 @@ effectively exactly-once without deleting anything.
 * ``start_late_changesets`` is stateless.
 * ``start_new_contributors`` and ``start_dedup_elements`` are streaming
   aggregations in update mode.
+* ``compact_changeset_state`` folds the upsert log into snapshots;
+  ``dedup_within`` is a bounded-state dedup with a delivery-time watermark.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from cartolog.sources.store import STORE_COLUMNS
 from cartolog.sources.xml import is_quarantined, parse_elements, with_raw
 
 FEED_SCHEMA = "seq bigint, pos int, element string"
+# Delivery convention of the feed: file number S covers the minute starting
+# FEED_EPOCH + (S - FEED_EPOCH_SEQ) minutes (UTC).
 FEED_EPOCH_SEQ = 7200000
 FEED_EPOCH = "2026-09-01 00:00:00"
 
