@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartolog.session import shared_dir
+
 HOT_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
@@ -30,16 +32,24 @@ def skew_split_join(
     how: str = "inner",
     hot_rows: int = HOT_ROWS,
     max_hot: int = MAX_HOT_KEYS,
+    checkpoint_large: bool = False,
 ) -> DataFrame:
     """``large.join(small, key, how)`` for ``how`` in inner / left, with the
     hot keys of ``large`` joined against a broadcast of their ``small`` rows.
 
+    ``large`` is read three times (key counts, hot part, rest).  When it is
+    expensive to compute, ``checkpoint_large`` writes it once to the session's
+    shared checkpoint folder and reads it back (this also cuts its lineage).
+
     ``small`` must have at most one row per key for the broadcast part to be
     bounded by ``max_hot`` rows (true for the changeset and node tables it
     is used with).
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
+    if checkpoint_large:
+        shared_dir(large.sparkSession)
+        large = large.checkpoint()
     hot = F.broadcast(hot_keys(large, key, hot_rows, max_hot))
     small_hot = small.join(hot, key, "left_semi")
     large_hot = large.join(hot, key, "left_semi")
