@@ -93,7 +93,7 @@ def repartition_store_job(spark: SparkSession, base: str) -> DataFrame:
     rows = closed_with_changes(distinct_versions(i.store))
     placed = assign_periods(rows, _periods(i)).select("period", *STORE_COLUMNS)
     report = ingest.write_store(placed, run_dir(spark, "store"))
-    return spark.read.parquet(report.path).select("period", "id", "created_at", "closed_at", "uid", "num_changes")
+    return ingest.read_partitioned_store(spark, report.path).select("period", "id", "created_at", "closed_at", "uid", "num_changes")
 
 
 def changesets_to_xml_job(spark: SparkSession, base: str) -> DataFrame:

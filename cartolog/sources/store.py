@@ -32,6 +32,8 @@ def scan_changesets(spark: SparkSession, path: str) -> DataFrame:
     the row was read from.
     """
     df = spark.read.parquet(path)
+    if "period" in df.columns:
+        df = df.withColumn("period", F.col("period").cast("string"))
     if "filename" not in df.columns:
         df = df.withColumn("filename", F.col("_metadata.file_path"))
     return df
