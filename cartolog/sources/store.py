@@ -28,14 +28,18 @@ def scan_changesets(spark: SparkSession, path: str) -> DataFrame:
     """All period files of the store as one table.
 
     ``path`` is a Parquet file or folder.  Rows carry a ``filename`` column:
-    the stored one when present, otherwise the name of the Parquet part file
-    the row was read from.
+    the stored one when present; for a period-partitioned store the period's
+    file name ``cs_<period>.parquet`` (part-file names are random); otherwise
+    the path of the Parquet file the row was read from.
     """
     df = spark.read.parquet(path)
     if "period" in df.columns:
         df = df.withColumn("period", F.col("period").cast("string"))
     if "filename" not in df.columns:
-        df = df.withColumn("filename", F.col("_metadata.file_path"))
+        if "period" in df.columns:
+            df = df.withColumn("filename", F.concat(F.lit("cs_"), F.col("period"), F.lit(".parquet")))
+        else:
+            df = df.withColumn("filename", F.col("_metadata.file_path"))
     return df
 
 
