@@ -83,3 +83,22 @@ def test_approx_quantile_ranks(spark, sf001):
             x = got[r["created_by"]][col]
             ranks = [j + 1 for j, y in enumerate(v) if y == x]
             assert ranks and min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n)
+
+
+def test_reports_do_not_depend_on_period_layout(spark, sf001, scratch):
+    from cartolog.operators.periods import assign_periods, closed_with_changes, distinct_versions
+    from cartolog.plans import ingest
+    from cartolog.sources.manifest import parse_periods
+    from cartolog.sources.store import scan_changesets
+
+    i = Inputs(spark, sf001)
+    rows = closed_with_changes(distinct_versions(i.store))
+    relaid = assign_periods(rows, parse_periods(i.table("period_manifest")))
+    report = ingest.write_store(relaid.select("period", *[c for c in relaid.columns if c != "period"]), f"{scratch}/relaid")
+
+    def monthly(store):
+        clean = cs.clean_changesets(cs.normalize_changesets(store))
+        return sorted(map(tuple, rp.monthly_editors(clean, cs.user_first_changeset(clean)).collect()), key=repr)
+
+    original = rows.withColumn("filename", F.lit("all.parquet"))
+    assert monthly(scan_changesets(spark, report.path)) == monthly(original)
