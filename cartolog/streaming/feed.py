@@ -154,6 +154,19 @@ def compact_changeset_state(spark: SparkSession, paths: StreamPaths) -> int:
     return last
 
 
+def obsolete_log_batches(spark: SparkSession, paths: StreamPaths) -> list[str]:
+    """Folders of log batches already folded into the newest snapshot.
+
+    Readers never touch them again, so an operator may archive or remove them;
+    the library itself deletes nothing.
+    """
+    _, upto = _latest_snapshot(spark, paths)
+    if upto < 0:
+        return []
+    batches = spark.read.parquet(paths.output).select("batch_id").distinct().where(F.col("batch_id") <= upto)
+    return [f"{paths.output}/batch_id={b}" for b in sorted(r.batch_id for r in batches.collect())]
+
+
 def changeset_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The latest version of every changeset id with the seq it was delivered in.
 

@@ -22,6 +22,7 @@ def test_upsert_restart(spark, sf001, scratch):
     sf.run_all(sf.start_changeset_upsert(spark, f"{src}/*", paths, max_files_per_trigger=1))
     first_upto = sf.compact_changeset_state(spark, paths)
     assert first_upto >= 1
+    assert sf.obsolete_log_batches(spark, paths) == [f"{paths.output}/batch_id={b}" for b in range(first_upto + 1)]
     _deliver(spark, sf001, f"{src}/part2", parts[2])
     sf.run_all(sf.start_changeset_upsert(spark, f"{src}/*", paths, max_files_per_trigger=1))
     # A third start with nothing new must change nothing.
