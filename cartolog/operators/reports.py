@@ -290,3 +290,17 @@ def locale_share_by_year(facts_locale: DataFrame) -> DataFrame:
     return per.join(totals, "year").select(
         "year", "locale", "changesets", (F.col("changesets") / F.col("year_total")).cast("double").alias("share")
     )
+
+
+def changeset_area_by_editor(facts_box: DataFrame) -> DataFrame:
+    """Per UTC year and editor label: changesets with a box, and the total and
+    exact median box area in square degrees; compares local and wide-area
+    editing tools.  Missing boxes (all 0.0) are left out."""
+    f = facts_box.where(F.col("closed_at").isNotNull() & has_box(facts_box))
+    area = ((F.col("max_lat") - F.col("min_lat")) * (F.col("max_lon") - F.col("min_lon"))).alias("area")
+    per = f.select(year_of(F.col("closed_at")).alias("year"), editor_label(F.col("created_by")).alias("created_by"), area)
+    return per.groupBy("year", "created_by").agg(
+        F.count(F.lit(1)).alias("changesets"),
+        F.sum("area").alias("total_area_deg2"),
+        F.percentile(F.col("area"), F.lit(0.5)).alias("median_area_deg2"),
+    )

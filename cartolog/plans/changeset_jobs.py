@@ -201,3 +201,10 @@ def locale_share_by_year_job(spark: SparkSession, base: str) -> DataFrame:
     """Changesets per year and editor locale of their latest version."""
     i = Inputs(spark, base)
     return rp.locale_share_by_year(rp.latest_with_tag(i.store, "locale"))
+
+
+def changeset_area_by_editor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Edited area per editor label and year."""
+    i = Inputs(spark, base)
+    cols = ["created_by", "min_lat", "min_lon", "max_lat", "max_lon"]
+    return rp.changeset_area_by_editor(rp.latest_columns(i.normalized, cols))

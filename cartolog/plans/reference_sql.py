@@ -305,3 +305,11 @@ latest AS (
 ),
 per AS (SELECT year(closed_at)::INT AS year, _tag AS locale, count(*) AS changesets FROM latest GROUP BY ALL)
 SELECT year, locale, changesets, changesets / sum(changesets) OVER (PARTITION BY year) AS share FROM per"""
+
+CHANGESET_AREA_BY_EDITOR_SQL = f"""WITH {_NORMALIZED}, {_FACTS}
+SELECT year(closed_at)::INT AS year, {_editor_case('created_by')} AS created_by, count(*) AS changesets,
+       sum((max_lat - min_lat) * (max_lon - min_lon)) AS total_area_deg2,
+       quantile_cont((max_lat - min_lat) * (max_lon - min_lon), 0.5) AS median_area_deg2
+FROM facts
+WHERE closed_at IS NOT NULL AND NOT (min_lat = 0 AND min_lon = 0 AND max_lat = 0 AND max_lon = 0)
+GROUP BY ALL"""
