@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartolog.operators.joins import skew_split_join
-
-MAX_ROUNDS = 64
+from cartolog.session import shared_dir
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     m = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     bigger = sym.where(F.col("dst") > F.col("src"))
-    return bigger.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    return skew_split_join(bigger, m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -49,17 +48,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex that has an edge; the component is
     the smallest vertex id in it.  ``edges`` has columns src and dst."""
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    # A round leaves a star forest unchanged, so the first test comes after one.
-    for _ in range(max_rounds):
+    shared_dir(edges.sparkSession)
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = e.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("vertex"), F.col("dst").alias("component")).distinct()
     return leaves.unionByName(roots)
@@ -81,4 +76,4 @@ def road_network_components(ways: DataFrame) -> DataFrame:
         "way_id", F.coalesce("component", "way_id").alias("component_id")
     )
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_ways"))
-    return labelled.join(sizes, "component_id").select("way_id", "component_id", "component_ways")
+    return skew_split_join(labelled, sizes, "component_id").select("way_id", "component_id", "component_ways")

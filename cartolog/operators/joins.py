@@ -1,11 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``skew_split_join`` counts rows per key on the large side (combined map-side),
-takes the heaviest keys above a threshold (at most ``max_hot`` of them, so
-the broadcast is bounded), and joins those rows against a broadcast of the
-small side's matching rows.  All other rows take the ordinary shuffle join.
-The union of both parts is exactly the plain join: the cap on hot keys only
-decides which path a key takes, never whether its rows are joined.
+``skew_split_join`` joins the rows of heavy keys against a broadcast of the
+small side's matching rows and all other rows with an ordinary shuffle join.
+A key is heavy when it holds more than 1/``MAX_HEAVY`` of all rows, so fewer
+than ``MAX_HEAVY`` keys can be, at any table size.  Rows without a key never
+enter the shuffle.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from pyspark.sql import functions as F
 
 from cartolog.session import shared_dir
 
-HOT_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
+MAX_HEAVY = 1000
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """At most ``max_hot`` non-NULL keys of ``df`` with more than ``hot_rows`` rows."""
+def hot_keys(df: DataFrame, key: str, max_heavy: int = MAX_HEAVY) -> DataFrame:
+    """The non-NULL keys that hold more than 1/``max_heavy`` of the rows with a key."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > hot_rows).orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key)
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") * max_heavy > total).select(key)
 
 
 def skew_split_join(
@@ -30,28 +29,25 @@ def skew_split_join(
     small: DataFrame,
     key: str,
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-    max_hot: int = MAX_HOT_KEYS,
+    max_heavy: int = MAX_HEAVY,
     checkpoint_large: bool = False,
 ) -> DataFrame:
-    """``large.join(small, key, how)`` for ``how`` in inner / left, with the
-    hot keys of ``large`` joined against a broadcast of their ``small`` rows.
+    """``large.join(small, key, how)`` for ``how`` in inner / left.
 
-    ``large`` is read three times (key counts, hot part, rest).  When it is
-    expensive to compute, ``checkpoint_large`` writes it once to the session's
-    shared checkpoint folder and reads it back (this also cuts its lineage).
-
-    ``small`` must have at most one row per key for the broadcast part to be
-    bounded by ``max_hot`` rows (true for the changeset and node tables it
-    is used with).
+    ``small`` must have at most one row per key, which bounds the broadcast
+    to ``max_heavy`` rows.  ``large`` is read several times; when it is
+    expensive to compute, ``checkpoint_large`` writes it once to the shared
+    checkpoint folder and reads it back.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
     if checkpoint_large:
         shared_dir(large.sparkSession)
         large = large.checkpoint()
-    hot = F.broadcast(hot_keys(large, key, hot_rows, max_hot))
-    small_hot = small.join(hot, key, "left_semi")
-    large_hot = large.join(hot, key, "left_semi")
-    large_rest = large.join(hot, key, "left_anti")
-    return large_hot.join(F.broadcast(small_hot), key, how).unionByName(large_rest.join(small, key, how))
+    hot = F.broadcast(hot_keys(large, key, max_heavy))
+    heavy = large.join(hot, key, "left_semi").join(F.broadcast(small.join(hot, key, "left_semi")), key, how)
+    rest = large.where(F.col(key).isNotNull()).join(hot, key, "left_anti").join(small, key, how)
+    joined = heavy.unionByName(rest)
+    if how == "left":
+        joined = joined.unionByName(large.where(F.col(key).isNull()), allowMissingColumns=True)
+    return joined
