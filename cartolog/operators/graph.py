@@ -4,7 +4,7 @@ of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Each round is a few grouped minimums and joins over the edge list, so no
 vertex's neighbourhood is ever gathered in one place; the number of rounds
 grows with the logarithm of the graph size, not with its diameter.  The edge
-list is checkpointed after every round to keep the lineage short.
+list is stored after every round to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartolog.operators.joins import skew_split_join
-from cartolog.session import shared_dir
+from cartolog.session import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,10 +51,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex that has an edge; the component is
     the smallest vertex id in it.  ``edges`` has columns src and dst."""
-    shared_dir(edges.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    e = stored(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "edges")
     while not _is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = stored(_small_star(_large_star(e)), "edges")
     leaves = e.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
     roots = e.select(F.col("dst").alias("vertex"), F.col("dst").alias("component")).distinct()
     return leaves.unionByName(roots)

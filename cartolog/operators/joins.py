@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartolog.session import shared_dir
+from cartolog.session import stored
 
 MAX_HEAVY = 1000
 
@@ -30,20 +30,19 @@ def skew_split_join(
     key: str,
     how: str = "inner",
     max_heavy: int = MAX_HEAVY,
-    checkpoint_large: bool = False,
+    store_large: bool = False,
 ) -> DataFrame:
     """``large.join(small, key, how)`` for ``how`` in inner / left.
 
     ``small`` must have at most one row per key, which bounds the broadcast
     to ``max_heavy`` rows.  ``large`` is read several times; when it is
-    expensive to compute, ``checkpoint_large`` writes it once to the shared
-    checkpoint folder and reads it back.
+    expensive to compute, ``store_large`` writes it once to the shared folder
+    and reads it back.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    if checkpoint_large:
-        shared_dir(large.sparkSession)
-        large = large.checkpoint()
+    if store_large:
+        large = stored(large, "join")
     hot = F.broadcast(hot_keys(large, key, max_heavy))
     heavy = large.join(hot, key, "left_semi").join(F.broadcast(small.join(hot, key, "left_semi")), key, how)
     rest = large.where(F.col(key).isNotNull()).join(hot, key, "left_anti").join(small, key, how)

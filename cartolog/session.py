@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,6 +41,18 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/cartolog/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    This cuts the lineage like a checkpoint, but computes the rows only once
+    and leaves Spark with the table's size.  The files stay until the shared
+    folder is cleaned, since the result reads them whenever it is used.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
