@@ -46,6 +46,11 @@ SPARE = 1.2
 #: Shingles and documents of a block of texts that is compared at once.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 2_000
 
+#: Hash buckets of signatures at least, so that small and large inputs chain a document equally often.
+LEAST_BUCKETS = 64
+#: Bytes of text that are signed at a time.
+SIGN_BYTES = 4 << 20
+
 _SIGNATURE_BITS = 40
 _ROW_BITS = 22
 
@@ -129,7 +134,7 @@ def _sign(size: int, percent: int, buckets: int):
             ids, prints, texts = batch.column(0), batch.column(1), batch.column(2)
             known = np.asarray(ids.is_valid())
             ids, prints = np.asarray(ids.fill_null(0), np.int64), np.asarray(prints, np.int64)
-            for a, b in slices(np.diff(column_bytes(texts)[1])):
+            for a, b in slices(np.diff(column_bytes(texts)[1]), SIGN_BYTES):
                 sets, offsets = shingle_sets(texts.slice(a, b - a), size)
                 counts = np.diff(offsets)
                 sums = np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)]).astype(np.uint64)
@@ -238,7 +243,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     ``stays`` is true for one document of each group.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("print"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_sign(size, percent, buckets), "bucket int, base long, block binary"), "signatures")
     documents = signed.where("bucket = -1").select("base", "block").mapInArrow(
