@@ -39,8 +39,6 @@ from cartolog.operators.graph import connected_components
 from cartolog.operators.joins import skew_split_join
 from cartolog.session import stored
 
-#: A signature covers at least so many shingles, unless leaving it out could lose a link.
-LEAST = 2
 #: Parts beyond those that the differences of a linked pair can spoil, as a factor.
 SPARE = 1.2
 #: Shingles and documents of a block of texts that is compared at once.
@@ -78,14 +76,18 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of the sets as (signature, row).
+    """PartEnum signatures of the sets as (signature, 2 * row + band), the band being 0 or 1.
 
     Sizes fall into steps that grow by the factor 1 / similarity, so linked
     sets are at most one step apart; each set signs for its own step and for
     the one below.  For a step, at most ``most`` shingles differ in a linked
     pair, so all but ``most // 2`` parts differ in one shingle at most, which
-    lies in one third of the part: the other two thirds agree.  Signatures
-    over fewer than LEAST shingles are left out where enough parts remain.
+    lies in one third of the part: the other two thirds agree.
+
+    Signatures over few shingles say little.  Of a set's parts, ``sure`` at
+    least agree so with any linked set, so its ``sure - 1`` poorest parts can
+    all be spoiled, and it only signs for what is as large as the next one.
+    Of two linked sets, the choosier one's sure part is signed by both.
     """
     similarity, counts = percent / 100, np.diff(offsets)
     row = np.repeat(np.arange(len(counts)), counts)
@@ -94,7 +96,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
     low, high = (values & np.uint64(0xFFFFFFFF)).astype(np.float64), (values >> np.uint64(32)).astype(np.float64)
     place, third = (sets >> np.uint64(34)).astype(np.int64), ((sets & np.uint64(0xFFFFFF)) * np.uint64(3) >> np.uint64(24)).astype(np.int64)
     found, owner = [], []
-    for band in (step, step - 1) if percent < 100 else (step,):
+    for below, band in enumerate((step, step - 1) if percent < 100 else (step,)):
         largest = similarity ** -(band + 1.0) + similarity ** -(band + 2.0) if percent < 100 else 2.0 * counts
         most = np.floor(largest * (1 - similarity) / (1 + similarity) + 1e-6).astype(np.int64)
         parts = np.maximum(np.ceil((most // 2 + 1) * SPARE), 1).astype(np.int64)
@@ -113,13 +115,17 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
         part = np.arange(start[-1]) - start[doc]
         pair_sizes = sizes.sum(1, keepdims=True) - sizes
         pair_sums = sums.sum(1, keepdims=True) - sums
-        weak = np.bincount(doc, pair_sizes.min(1) < LEAST, len(counts))
-        all_needed = weak >= parts - most // 2
+        smallest = pair_sizes.min(1)
+        sure = parts - most // 2
+        ordered = smallest[np.lexsort((smallest, doc))]
+        signed = parts > 0
+        least = np.zeros(len(counts), dtype=np.int64)
+        least[signed] = ordered[(start[:-1] + sure - 1)[signed]]
         for left_out in range(3):
-            keep = (pair_sizes[:, left_out] >= LEAST) | all_needed[doc]
+            keep = pair_sizes[:, left_out] >= least[doc]
             tag = ((band[doc[keep]] << 34) + (part[keep] << 2) + left_out).astype(np.uint64)
             found.append(mix(pair_sums[keep, left_out] + mix(tag)))
-            owner.append(doc[keep])
+            owner.append(2 * doc[keep] + below)
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(found), np.concatenate(owner)
@@ -166,7 +172,7 @@ def _documents(batches):
         for base, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             ids, known, prints, digest, counts, lead = unpack(block, np.int64, np.uint8, np.int64, np.int64, np.int64, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, mask=known == 0), pa.array(prints), pa.array(digest), pa.array(counts), pa.array(base + lead)],
+                [pa.array(ids, mask=known == 0), pa.array(prints), pa.array(digest), pa.array(counts), pa.array(base + 2 * lead)],
                 ["id", "print", "digest", "n_shingles", "lead"],
             )
 
@@ -250,12 +256,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         _documents, "id long, print long, digest long, n_shingles long, lead long"
     )
     chains = signed.where("bucket >= 0").groupBy("bucket").applyInArrow(_chain, "src long, dst long")
-    groups = connected_components(chains).select(F.col("vertex").alias("lead"), F.col("component").alias("grp"))
+    # Each band of sizes has chains of its own, so a document is in two groups at most.
+    groups = connected_components(chains).select(F.col("vertex").bitwiseAND(-2).alias("lead"), F.col("component").alias("grp"))
 
     # One row per distinct set in a candidate group, with one document that has it.
     sets = stored(
         documents.where("n_shingles > 0").join(groups, "lead")
-        .groupBy("digest").agg(F.min("grp").alias("grp"), F.max("n_shingles").alias("n"), F.min("print").alias("print")),
+        .groupBy("digest", "grp").agg(F.max("n_shingles").alias("n"), F.min("print").alias("print")),
         "sets",
     )
     blocks = sets.groupBy("grp").agg(
