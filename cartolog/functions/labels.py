@@ -38,7 +38,7 @@ EDITOR_RULES: tuple[tuple[tuple[str, ...], str], ...] = (
     (("potlatch%",), "Potlatch"),
     (("osmμapi.py%",), "OSM_api_py"),
     (("organic maps%",), "Organic_Maps"),
-    (("b-jazz%", "https_all_the_things%"), "b-jazz"),
+    (("b_jazz%", "https_all_the_things%"), "b-jazz"),
     (("osm-revert%",), "osm_revert"),
     (("openstop%",), "OpenStop"),
     (("open mapper%",), "Open_Mapper"),

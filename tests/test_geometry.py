@@ -124,3 +124,15 @@ def test_road_components_against_union_find(spark):
         groups.setdefault(find(w), []).append(w)
     want = {w: (min(g), len(g)) for g in groups.values() for w in g}
     assert got == want
+
+
+def test_holes_go_to_the_smallest_ring_and_may_touch_it(spark):
+    # Land with a lake, an island in it with a pond, and a hole that touches its outer ring.
+    nodes = _square(0, 0, 20, 1) + _square(4, 4, 12, 11) + _square(6, 6, 8, 21) + _square(8, 8, 2, 31) + _square(0, 0, 3, 41)
+    nodes = spark.createDataFrame(nodes, NODE_SCHEMA)
+    ways = spark.createDataFrame([(100 + k, 1, {}, [k, k + 1, k + 2, k + 3, k]) for k in (1, 11, 21, 31, 41)], WAY_SCHEMA)
+    members = [("way", 101, "outer"), ("way", 111, "inner"), ("way", 121, "outer"), ("way", 131, "inner"), ("way", 141, "inner")]
+    rels = spark.createDataFrame([(1, 5, {"type": "multipolygon"}, members)], REL_SCHEMA)
+    (got,) = assemble_multipolygons(rels, ways, nodes).collect()
+    sizes = [[max(p.lon for p in ring) - min(p.lon for p in ring) for ring in poly] for poly in got.polygons]
+    assert sizes == [[20.0, 12.0, 3.0], [8.0, 2.0]]

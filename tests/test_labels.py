@@ -16,6 +16,9 @@ EDITORS = [
     ("Map builder", "others"),
     ("map bulder 1", "Map_bulder"),
     ("https-all-the-things", "b-jazz"),
+    ("b-jazz bot", "b-jazz"),
+    ("b_jazz-bot", "b-jazz"),
+    ("bjazz", "others"),
     ("osmμapi.py 0.3", "OSM_api_py"),
     ("osmµapi.py 0.3", "others"),  # micro sign, not Greek mu
     ("İlkMap 1.2", "others"),
