@@ -12,9 +12,10 @@ def test_skew_split_join_equals_plain_join(spark):
         F.col("id").alias("v"),
     ).unionByName(spark.createDataFrame([(8, -1)], "k long, v long"))
     small = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    assert [r.k for r in hot_keys(large, "k", max_heavy=6).collect()] == [7]
-    for how in ("inner", "left"):
-        got = skew_split_join(large, small, "k", how, max_heavy=6)
+    assert hot_keys(large, "k", max_heavy=6) == [7]
+    assert None in hot_keys(large, "k", max_heavy=1000)
+    for how, max_heavy in (("inner", 6), ("left", 6), ("inner", 1000), ("left", 1000), ("left", 1)):
+        got = skew_split_join(large, small, "k", how, max_heavy=max_heavy)
         want = large.join(small, "k", how)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
