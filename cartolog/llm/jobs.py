@@ -21,7 +21,7 @@ from cartolog.llm.personal_data import find_personal_data, span_text
 from cartolog.llm.repeated_passages import remove_repeated_passages
 from cartolog.llm.url_templates import judge_urls
 from cartolog.llm.vector_search import nearest_neighbours
-from cartolog.llm.warc import read_warc, with_payloads, write_warc
+from cartolog.llm.warc import payload_sizes, read_warc, write_warc
 from cartolog.session import run_dir, table_path
 
 #: Hosts and paths whose pages are let in or kept out, whatever their templates say.
@@ -88,7 +88,7 @@ def warc_job(spark: SparkSession, base: str) -> DataFrame:
     """Every page written to web archives and read back from them."""
     folder = run_dir(spark, "warc")
     archives = write_warc(_read(spark, base, "pages"), folder)
-    return with_payloads(read_warc(spark, archives, folder)).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return payload_sizes(read_warc(spark, archives, folder)).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _record(page: int, url: str | None, digest: str, refers_to: int | None, payl
         "Content-Length": str(len(payload)),
     }
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress(_VERSION + head.encode() + b"\r\n" + payload + b"\r\n\r\n") + packer.flush()
 
 
@@ -179,10 +179,11 @@ def read_warc(spark: SparkSession, archives: DataFrame, folder: str, range_bytes
     return ranges.repartition(tasks, "file", "start").mapInArrow(_read_ranges(folder), RECORD_TYPE)
 
 
-def with_payloads(records: DataFrame) -> DataFrame:
-    """The records, with ``payload_bytes`` of the full payload also for revisits."""
-    sizes = stored(records.where("record_type = 'response'").groupBy(F.col("id").alias("source"), "payload_digest").agg(F.max(F.octet_length("payload")).cast("long").alias("stored_bytes")), "sizes")
-    revisits = records.where("record_type = 'revisit'").withColumn("key", F.concat_ws(" ", "refers_to", "payload_digest"))
-    found = skew_split_join(revisits, sizes.select(F.concat_ws(" ", "source", "payload_digest").alias("key"), "stored_bytes"), "key", "left")
-    own = records.where("record_type = 'response'").withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    return own.unionByName(found.withColumnRenamed("stored_bytes", "payload_bytes").drop("key"))
+def payload_sizes(records: DataFrame) -> DataFrame:
+    """The records without payloads; ``payload_bytes`` is the size of the full payload, also for revisits."""
+    records = stored(records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload"), "records")
+    key = F.concat_ws(" ", F.coalesce("refers_to", "id"), "payload_digest")
+    responses = records.where("record_type = 'response'")
+    sizes = responses.groupBy(key.alias("key")).agg(F.max("payload_bytes").alias("payload_bytes"))
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes").withColumn("key", key)
+    return responses.unionByName(skew_split_join(revisits, sizes, "key", "left").drop("key"))
