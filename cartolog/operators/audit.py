@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartolog.sources.store import STORE_COLUMNS, base_name
@@ -30,36 +30,23 @@ def duplicate_id_report(normalized: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_row(store: DataFrame) -> DataFrame:
-    """Store rows with a comparable fingerprint of every column but the file name.
-
-    Tag maps are compared as sets of entries, so their entries are sorted.
-    """
-    cols = [c for c in STORE_COLUMNS if c != "tags"]
-    tags_sorted = F.array_sort(F.map_entries(F.col("tags")))
-    fingerprint = F.xxhash64(*[F.col(c) for c in cols], F.to_json(tags_sorted))
-    return store.select(
-        "id",
-        base_name(F.col("filename")).alias("file"),
-        F.struct(*[F.col(c) for c in cols], tags_sorted.alias("tags")).alias("row"),
-        fingerprint.alias("fp"),
-    )
+def _fingerprint() -> Column:
+    """SHA-256 of every store column but the file name; tag maps count as sets of entries."""
+    # Adding 0.0 makes -0.0 equal to 0.0.
+    values = [(F.col(c) + 0.0 if c.startswith(("min_", "max_")) else F.col(c)).cast("string").alias(c) for c in STORE_COLUMNS if c != "tags"]
+    tags = F.array_sort(F.map_entries(F.col("tags"))).alias("tags")
+    return F.unhex(F.sha2(F.to_json(F.struct(*values, tags)), 256))
 
 
 def period_boundary_copies(store: DataFrame) -> DataFrame:
     """Ids stored in two or more distinct files: the sorted file names and
     whether all copies agree in every column except the file name.
 
-    Agreement is decided per id by comparing the smallest and largest row
-    under a total order (hash first, then the values), so no id's rows are
-    collected into one list and equal rows are recognised exactly.
+    Rows are compared by their digests, so neither comments nor tags are
+    shuffled and no id's rows are collected into one list.
     """
-    rows = _canonical_row(store)
+    rows = store.select("id", base_name(F.col("filename")).alias("file"), _fingerprint().alias("digest"))
     per_id = rows.groupBy("id").agg(
-        F.array_sort(F.collect_set("file")).alias("files"),
-        F.min(F.struct("fp", "row")).alias("lo"),
-        F.max(F.struct("fp", "row")).alias("hi"),
-    )
-    return per_id.where(F.size("files") >= 2).select(
-        "id", "files", (F.col("lo") == F.col("hi")).alias("identical")
+        F.array_sort(F.collect_set("file")).alias("files"), F.min("digest").alias("lo"), F.max("digest").alias("hi")
     )
+    return per_id.where(F.size("files") >= 2).select("id", "files", (F.col("lo") == F.col("hi")).alias("identical"))

@@ -295,12 +295,28 @@ def locale_share_by_year(facts_locale: DataFrame) -> DataFrame:
 def changeset_area_by_editor(facts_box: DataFrame) -> DataFrame:
     """Per UTC year and editor label: changesets with a box, and the total and
     exact median box area in square degrees; compares local and wide-area
-    editing tools.  Missing boxes (all 0.0) are left out."""
+    editing tools.  Missing boxes (all 0.0) are left out.
+
+    Approximate percentiles around the middle first bound the areas that can be
+    the median, so only these are ranked, not a whole group.
+    """
     f = facts_box.where(F.col("closed_at").isNotNull() & has_box(facts_box))
     area = ((F.col("max_lat") - F.col("min_lat")) * (F.col("max_lon") - F.col("min_lon"))).alias("area")
     per = f.select(year_of(F.col("closed_at")).alias("year"), editor_label(F.col("created_by")).alias("created_by"), area)
-    return per.groupBy("year", "created_by").agg(
+    key = ["year", "created_by"]
+    groups = per.groupBy(*key).agg(
         F.count(F.lit(1)).alias("changesets"),
         F.sum("area").alias("total_area_deg2"),
-        F.percentile(F.col("area"), F.lit(0.5)).alias("median_area_deg2"),
+        F.percentile_approx("area", [0.4995, 0.5005], 10_000).alias("middle"),
     )
+    # One row per year and label is few enough to broadcast.
+    near = per.join(F.broadcast(groups), key).where(F.col("area") <= F.col("middle")[1])
+    # Areas below the middle only count: they share one NULL, which sorts first.
+    values = near.groupBy(*key, "changesets", "total_area_deg2", F.when(F.col("area") >= F.col("middle")[0], F.col("area")).alias("area")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = values.withColumn("upto", F.sum("n").over(Window.partitionBy(*key).orderBy("area")))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("upto") >= rank, F.col("area")))
+
+    half = (F.col("changesets") + 1) / 2
+    return ranked.groupBy(*key, "changesets", "total_area_deg2").agg(((at(F.floor(half)) + at(F.ceil(half))) / 2).alias("median_area_deg2"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartolog.functions import editor_label, month_of, tag_lower
-from cartolog.sources.store import STORE_COLUMNS
+from cartolog.sources.store import STORE_COLUMNS, STORE_SCHEMA
 from cartolog.sources.xml import is_quarantined, parse_elements, with_raw
 
 FEED_SCHEMA = "seq bigint, pos int, element string"
@@ -123,7 +123,9 @@ def _latest_snapshot(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame
     """The newest compacted state and the last batch id it covers (-1 if none)."""
     try:
         snaps = spark.read.parquet(paths.snapshots)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, -1
     upto = snaps.agg(F.max("upto")).first()[0]
     return snaps.where(F.col("upto") == upto).select(*_VERSION_COLUMNS), upto
@@ -133,7 +135,8 @@ def _reduced_versions(spark: SparkSession, paths: StreamPaths) -> tuple[DataFram
     """Latest version per id (with seq and pos) from the newest snapshot plus
     the log batches after it, and the last batch id included."""
     snapshot, upto = _latest_snapshot(spark, paths)
-    log = spark.read.parquet(paths.output).where(F.col("batch_id") > upto)
+    # A feed without elements leaves a log without files, hence the schema.
+    log = spark.read.schema(f"{STORE_SCHEMA}, seq bigint, pos int, batch_id bigint").parquet(paths.output).where(F.col("batch_id") > upto)
     last = log.agg(F.max("batch_id")).first()[0]
     rows = log.select(*_VERSION_COLUMNS)
     if snapshot is not None:
@@ -219,8 +222,8 @@ def start_new_contributors(
     stored history knows the uid.
 
     The store's distinct uids are written once per start of the job (under
-    the job's folder); each micro-batch then checks only its own uids against
-    that table, with the batch side broadcast, instead of rescanning the store.
+    the job's folder); each micro-batch is joined with that table instead of
+    rescanning the store.
     """
     known_path = f"{paths.root}/known_uids/{uuid.uuid4().hex}"
     store_uids.select("uid").where(F.col("uid") > 0).distinct().write.parquet(known_path)
@@ -228,8 +231,7 @@ def start_new_contributors(
     first = parsed.groupBy("uid").agg(F.min(F.struct("seq", "pos", "id")).alias("f"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        uids = F.broadcast(batch.select("uid"))
-        known = spark.read.parquet(known_path).join(uids, "uid", "left_semi").withColumn("in_store", F.lit(True))
+        known = spark.read.parquet(known_path).withColumn("in_store", F.lit(True))
         out = batch.join(known, "uid", "left").select(
             "uid", F.col("f.seq").alias("first_seq"), F.col("f.pos").alias("first_pos"), F.col("f.id").alias("first_id"),
             F.coalesce("in_store", F.lit(False)).alias("in_store"), F.lit(batch_id).alias("batch_id"),

@@ -80,3 +80,11 @@ def test_dedup_within_watermark(spark, sf001, scratch):
     got = spark.read.parquet(out)
     assert got.count() == feed.select("element").distinct().count()
     assert got.select("element").distinct().count() == got.count()
+
+
+def test_feed_without_elements(spark, scratch):
+    spark.createDataFrame([], sf.FEED_SCHEMA).write.parquet(f"{scratch}/feed/a")
+    paths = sf.StreamPaths(f"{scratch}/upsert")
+    sf.run_all(sf.start_changeset_upsert(spark, f"{scratch}/feed/*", paths))
+    assert sf.changeset_state(spark, paths).count() == 0
+    assert sf.monthly_editor_counts(sf.changeset_state(spark, paths)).count() == 0
