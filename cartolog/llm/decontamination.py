@@ -17,7 +17,8 @@ and characters beyond ASCII; A-Z count as a-z.
 
 Defined results: a null or empty text has no words and no hits.  An item with
 fewer words than ``size`` is one window; one without words matches nothing.
-Null item ids are ignored.  Rows that repeat an id are documents of their own.
+An item without an id is searched for like any other, but not listed.  Rows
+that repeat an id are documents of their own.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def _lookup(keys: DataFrame) -> DataFrame:
 
 def benchmark_windows(items: DataFrame, size: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """(item, window): every distinct window of each item."""
-    words = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), words_of(F.col(text_col)).alias("w")).where(F.size("w") > 2)
+    words = items.select(F.col(id_col).alias("item"), words_of(F.col(text_col)).alias("w")).where(F.size("w") > 2)
     last = F.greatest(F.size("w") - size - 1, F.lit(1))
     cut = F.transform(F.sequence(F.lit(1), last), lambda i: F.slice("w", i + 1, F.least(F.size("w") - 2, F.lit(size))))
     return words.select("item", F.explode(F.array_distinct(cut)).alias("window"))
@@ -95,7 +96,7 @@ def _find(docs: DataFrame, items: DataFrame, size: int, id_col: str, text_col: s
     hits = stored(per_text.join(texts, "print").select("print", equal.alias("fits")).where(F.size("fits") > 0).select(
         "print",
         F.array_sort(F.array_distinct(F.flatten(F.transform("fits", lambda f: F.sequence(f["start"] - 1, f["start"] + F.size(f["window"]) - 2))))).alias("hits"),
-        F.array_distinct(F.transform("fits", lambda f: f["item"])).alias("items"),
+        F.array_compact(F.array_distinct(F.transform("fits", lambda f: f["item"]))).alias("items"),
     ), "hits")
     return every, hits
 

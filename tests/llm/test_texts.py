@@ -119,12 +119,12 @@ def test_contamination_equals_search_for_every_window(spark):
     for doc, text in docs:
         w, hits, found = _words(text), set(), set()
         for item, other in items:
-            v = _words(other) if item is not None else []
+            v = _words(other)
             for window in [v[j : j + 10] for j in range(max(1, len(v) - 9))] if v else []:
                 for p in range(len(w) - len(window) + 1):
                     if w[p : p + len(window)] == window:
                         hits |= set(range(p, p + len(window)))
-                        found.add(item)
+                        found |= {item} - {None}
         want.append((doc, len(w), sorted(hits), sorted(found)))
     left, right = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)
     got = [(r[0], r[1], r[2], sorted(r[3])) for r in mark_contamination(left, right).collect()]
@@ -133,6 +133,14 @@ def test_contamination_equals_search_for_every_window(spark):
     assert sorted(clean, key=_order) == sorted((d for d, w in zip(docs, want, strict=True) if not w[2]), key=_order)
 
 
+def test_items_without_an_id_are_found_but_not_listed(spark):
+    docs = spark.createDataFrame([(1, "see one two three here"), (2, "one two"), (3, "four five")], DOCS)
+    items = spark.createDataFrame([(None, "one two three"), (None, "one two three"), (8, "four five")], ITEMS)
+    got = {r[0]: tuple(r[2:]) for r in mark_contamination(docs, items).collect()}
+    assert got == {1: ([1, 2, 3], []), 2: ([], []), 3: ([0, 1], [8])}
+    assert [r[0] for r in drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert near_duplicates(docs).count() == 0
