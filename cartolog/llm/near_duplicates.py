@@ -88,6 +88,11 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
     least agree so with any linked set, so its ``sure - 1`` poorest parts can
     all be spoiled, and it only signs for what is as large as the next one.
     Of two linked sets, the choosier one's sure part is signed by both.
+
+    Empty thirds are alike in all sets, so few sets may sign for them.  Where
+    no shingle can differ, linked sets are equal and need no signature.
+    Elsewhere a set signs for empty thirds only if ``most`` differences can
+    spoil every signature that it has over shingles.
     """
     similarity, counts = percent / 100, np.diff(offsets)
     row = np.repeat(np.arange(len(counts)), counts)
@@ -100,7 +105,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
         largest = similarity ** -(band + 1.0) + similarity ** -(band + 2.0) if percent < 100 else 2.0 * counts
         most = np.floor(largest * (1 - similarity) / (1 + similarity) + 1e-6).astype(np.int64)
         parts = np.maximum(np.ceil((most // 2 + 1) * SPARE), 1).astype(np.int64)
-        parts[(band < 0) | (counts == 0)] = 0
+        parts[(band < 0) | (counts == 0) | (most == 0)] = 0
         start = np.concatenate([[0], np.cumsum(parts)])
         slot = (start[row] + (place * parts[row] >> 30)) * 3 + third
         if not start[-1]:
@@ -121,6 +126,9 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
         signed = parts > 0
         least = np.zeros(len(counts), dtype=np.int64)
         least[signed] = ordered[(start[:-1] + sure - 1)[signed]]
+        # One difference spoils a part with shingles in one third only, two spoil any part.
+        to_spoil = np.bincount(doc, np.minimum((sizes > 0).sum(1), 2), len(counts))
+        least[to_spoil > most] = np.maximum(least[to_spoil > most], 1)
         for left_out in range(3):
             keep = pair_sizes[:, left_out] >= least[doc]
             tag = ((band[doc[keep]] << 34) + (part[keep] << 2) + left_out).astype(np.uint64)
@@ -143,7 +151,7 @@ def _sign(size: int, percent: int, buckets: int):
             for a, b in slices(np.diff(column_bytes(texts)[1]), SIGN_BYTES):
                 sets, offsets = shingle_sets(texts.slice(a, b - a), size)
                 counts = np.diff(offsets)
-                sums = np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)]).astype(np.uint64)
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
                 digest = mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
                 base = (task << 42) | (n_slice << _ROW_BITS)
                 n_slice += 1

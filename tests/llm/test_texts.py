@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from cartolog.llm.decontamination import drop_contaminated, mark_contamination
-from cartolog.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from cartolog.llm.near_duplicates import drop_near_duplicates, near_duplicates, signatures
 from cartolog.llm.repeated_passages import remove_repeated_passages
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
@@ -98,6 +100,37 @@ def test_repeated_passages_equal_all_windows(spark):
     assert sorted(map(tuple, got), key=_order) == sorted(want, key=_order)
 
 
+def _signed(sets, percent):
+    """The signatures of each set."""
+    found, owner = signatures(np.concatenate([np.sort(s) for s in sets]), np.cumsum([0, *map(len, sets)]), percent)
+    out = [set() for _ in sets]
+    for sign, row in zip(found.tolist(), (owner // 2).tolist(), strict=True):
+        out[row].add(sign)
+    return out
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_short_sets_share_no_signature(percent):
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 4, 6):
+        signed = _signed([rng.integers(0, 2**64, size, dtype=np.uint64) for _ in range(2000)], percent)
+        often = Counter(sign for signs in signed for sign in signs)
+        assert max(often.values(), default=0) <= 20
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(4)
+    sets = []
+    for _ in range(20_000):
+        whole = rng.integers(0, 2**64, rng.integers(2, 30), dtype=np.uint64)
+        spare = int(len(whole) * (100 - percent) / 100 + 1e-9)
+        only_left = rng.integers(0, spare + 1)
+        sets += [whole[: len(whole) - spare + only_left], np.delete(whole, np.s_[len(whole) - spare : len(whole) - spare + only_left])]
+    signed = _signed(sets, percent)
+    assert all(a & b or set(x) == set(y) for a, b, x, y in zip(signed[::2], signed[1::2], sets[::2], sets[1::2], strict=True))
+
+
 def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
