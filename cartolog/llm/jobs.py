@@ -18,10 +18,12 @@ from cartolog.llm.language_id import identify_language, train
 from cartolog.llm.near_duplicates import near_duplicates
 from cartolog.llm.packing import pack_documents
 from cartolog.llm.personal_data import find_personal_data, span_text
+from cartolog.llm.pieces import encode_pieces
 from cartolog.llm.repeated_passages import remove_repeated_passages
 from cartolog.llm.url_templates import judge_urls
 from cartolog.llm.vector_search import nearest_neighbours
 from cartolog.llm.warc import payload_sizes, read_warc, write_warc
+from cartolog.llm.whitening import fit, identity_error, whiten
 from cartolog.session import run_dir, table_path
 
 #: Hosts and paths whose pages are let in or kept out, whatever their templates say.
@@ -104,3 +106,24 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def nearest_neighbours_job(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(_read(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def piece_ids_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text they stand for, as digests; the model's folder is in TOKENIZER_DIR."""
+    found = encode_pieces(_read(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "corrected")
+
+
+def whitening_job(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 whitened components of every vector, with how well they describe all vectors."""
+    vectors = _read(spark, base, "embeddings")
+    model = fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = whiten(vectors, model)
+    error = identity_error(rows)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
