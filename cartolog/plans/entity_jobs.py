@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartolog.operators import entities as en
+from cartolog.operators.export_rules import entities_without_feature
 from cartolog.operators.feature_export import entities_to_features
 from cartolog.operators.graph import road_network_components
 from cartolog.operators.multipolygons import assemble_multipolygons
@@ -48,6 +49,11 @@ def entities_to_features_job(spark: SparkSession, base: str) -> DataFrame:
     return entities_to_features(*read_entities(spark, base))
 
 
+def entities_without_feature_job(spark: SparkSession, base: str) -> DataFrame:
+    """Tagged ways and relations that the feature export drops, with the reason."""
+    return entities_without_feature(*read_entities(spark, base))
+
+
 def dangling_references_job(spark: SparkSession, base: str) -> DataFrame:
     """References to entities absent from the extract."""
     return en.dangling_references(*read_entities(spark, base))

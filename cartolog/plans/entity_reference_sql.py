@@ -101,3 +101,28 @@ reach(way, comp) AS (
 ),
 labelled AS (SELECT way, min(comp) AS component_id FROM reach GROUP BY way)
 SELECT way AS way_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_ways FROM labelled"""
+
+# Open member ways close into rings when every node at their ends is an end an even number of times.
+EXPORT_RULES = """
+broken AS (SELECT DISTINCT id FROM (SELECT id, unnest(refs) AS ref FROM osm_ways) WHERE ref NOT IN (SELECT id FROM osm_nodes)),
+way_members AS (
+  SELECT r.id AS relation_id, w.id AS way_id, w.refs[1] AS a, w.refs[-1] AS b, w.id IN (SELECT id FROM broken) AS broken
+  FROM (SELECT id, unnest(members) AS m FROM osm_relations) r LEFT JOIN osm_ways w ON w.id = r.m.ref WHERE r.m.type = 'way'),
+ends AS (SELECT relation_id, a AS node FROM way_members WHERE a <> b UNION ALL SELECT relation_id, b FROM way_members WHERE a <> b),
+odd AS (SELECT DISTINCT relation_id FROM (SELECT relation_id FROM ends GROUP BY relation_id, node HAVING count(*) % 2 = 1)),
+relation_reasons AS (
+  SELECT id, changeset, tags, CASE
+    WHEN coalesce(tags['type'], '') NOT IN ('multipolygon', 'boundary') THEN 'other_type'
+    WHEN id NOT IN (SELECT relation_id FROM way_members) THEN 'no_way'
+    WHEN id IN (SELECT relation_id FROM way_members WHERE way_id IS NULL) THEN 'missing_way'
+    WHEN id IN (SELECT relation_id FROM way_members WHERE broken) THEN 'missing_node'
+    WHEN id IN (SELECT relation_id FROM odd) THEN 'open_ring' END AS reason
+  FROM osm_relations)"""
+
+ENTITIES_WITHOUT_FEATURE_SQL = f"""
+WITH classes AS ({CLASSIFY_WAYS_SQL}), {EXPORT_RULES}
+SELECT 'way' AS osm_type, w.id, w.changeset, CASE WHEN w.id IN (SELECT id FROM broken) THEN 'missing_node' ELSE 'no_class' END AS reason
+FROM osm_ways w JOIN classes c ON c.way_id = w.id WHERE w.id IN (SELECT id FROM broken) OR NOT (c.is_line OR c.is_area)
+UNION ALL
+SELECT 'relation', id, changeset, reason FROM relation_reasons
+WHERE reason IS NOT NULL AND len(list_filter(map_keys(tags), lambda k: k NOT IN ('created_by', 'source'))) > 0"""
