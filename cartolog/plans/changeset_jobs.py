@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartolog.operators import changesets as cs
+from cartolog.operators import newcomers as nc
 from cartolog.operators import reports as rp
 from cartolog.operators import users as us
 from cartolog.plans.inputs import Inputs
@@ -208,3 +209,13 @@ def changeset_area_by_editor_job(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     cols = ["created_by", "min_lat", "min_lon", "max_lat", "max_lon"]
     return rp.changeset_area_by_editor(rp.latest_columns(i.normalized, cols))
+
+
+def editor_retention_by_label_job(spark: SparkSession, base: str) -> DataFrame:
+    """Newcomers per first editor and how many are active six months later."""
+    return nc.editor_retention_by_label(Inputs(spark, base).clean)
+
+
+def campaign_outcomes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Edits, contributors and lasting newcomers of each hashtag campaign."""
+    return nc.campaign_outcomes(rp.latest_columns(Inputs(spark, base).normalized, ["uid", "num_changes", "hashtags"]))

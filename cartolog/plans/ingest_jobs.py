@@ -16,9 +16,12 @@ from cartolog.operators.periods import (
     sample_windows,
     assign_periods,
 )
+from cartolog.operators import reports
+from cartolog.operators.changesets import clean_changesets, normalize_changesets, user_first_changeset
+from cartolog.operators.report_changes import report_changes
 from cartolog.plans import ingest
 from cartolog.plans.inputs import Inputs
-from cartolog.session import run_dir
+from cartolog.session import run_dir, stored
 from cartolog.sources import xml as sx
 from cartolog.sources.manifest import parse_periods
 from cartolog.sources.store import STORE_COLUMNS, base_name
@@ -109,3 +112,20 @@ def changesets_to_xml_job(spark: SparkSession, base: str) -> DataFrame:
 def quarantined_feed_elements_job(spark: SparkSession, base: str) -> DataFrame:
     """Feed elements set aside by ingest (malformed timestamps or unreadable XML)."""
     return sx.quarantined_elements(Inputs(spark, base).table("changeset_feed"), keep=("seq", "pos"))
+
+
+def report_changes_after_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly figures that merging the feed into the store changes, before and after."""
+    i = Inputs(spark, base)
+    batch = ingest.latest_per_id(sx.parse_elements(i.table("changeset_feed"), keep=("seq", "pos"))).withColumn("filename", F.lit(""))
+    clean = stored(i.clean, "clean")
+    published = reports.monthly_editors(clean, user_first_changeset(clean)), reports.monthly_hosts(clean)
+    return report_changes(clean, clean_changesets(normalize_changesets(batch)), *published)
+
+
+def write_trial_dump_job(spark: SparkSession, base: str) -> DataFrame:
+    """The sample windows as a bz2 XML dump for trial builds, read back by the ingest parser."""
+    i = Inputs(spark, base)
+    path = run_dir(spark, "trial")
+    sx.write_changesets_xml(sample_windows(i.store, _periods(i)), path, mode="overwrite")
+    return sx.read_changesets(spark, path)

@@ -9,6 +9,8 @@ parser, must return.
 
 from __future__ import annotations
 
+from cartolog.plans import reference_sql as ref
+
 
 def _unescape(x: str) -> str:
     normalized = f"regexp_replace({x}, '[\\t\\r\\n]', ' ', 'g')"
@@ -188,3 +190,20 @@ SELECT min(seq) AS seq, arg_min(pos, (seq, pos)) AS pos, arg_min(id_t, (seq, pos
 FROM typed GROUP BY element"""
 
 QUARANTINED_FEED_ELEMENTS_SQL = f"WITH {_RAW} SELECT seq, pos, element FROM typed WHERE quarantined"
+
+# Both reports in full, over the store and over the merged store; what differs is listed.
+REPORT_CHANGES_AFTER_REFRESH_SQL = f"""
+WITH merged AS (SELECT * REPLACE (timezone('UTC', created_at) AS created_at, timezone('UTC', closed_at) AS closed_at), '' AS filename FROM ({UPSERT_CHANGESETS_SQL})),
+old AS (SELECT 'monthly_editors' AS report, * FROM ({ref.MONTHLY_EDITORS_SQL}) UNION ALL SELECT 'monthly_hosts', *, NULL FROM ({ref.MONTHLY_HOSTS_SQL})),
+new AS (SELECT 'monthly_editors' AS report, * FROM ({ref.MONTHLY_EDITORS_SQL.replace("FROM changesets", "FROM merged")})
+        UNION ALL SELECT 'monthly_hosts', *, NULL FROM ({ref.MONTHLY_HOSTS_SQL.replace("FROM changesets", "FROM merged")})),
+every AS (SELECT report, cs_month, created_by AS label FROM old UNION SELECT report, cs_month, created_by FROM new)
+SELECT e.report, e.cs_month, e.label, coalesce(o.cs_count, 0) AS old_count, coalesce(n.cs_count, 0) AS new_count,
+  CASE WHEN e.report = 'monthly_editors' THEN coalesce(o.cs_count_first_cs, 0) END AS old_first,
+  CASE WHEN e.report = 'monthly_editors' THEN coalesce(n.cs_count_first_cs, 0) END AS new_first
+FROM every e
+LEFT JOIN old o ON o.report = e.report AND o.cs_month IS NOT DISTINCT FROM e.cs_month AND o.created_by = e.label
+LEFT JOIN new n ON n.report = e.report AND n.cs_month IS NOT DISTINCT FROM e.cs_month AND n.created_by = e.label
+WHERE coalesce(o.cs_count, 0) <> coalesce(n.cs_count, 0) OR coalesce(o.cs_count_first_cs, 0) <> coalesce(n.cs_count_first_cs, 0)"""
+
+WRITE_TRIAL_DUMP_SQL = f"SELECT * EXCLUDE (\"window\") FROM ({BUILD_SAMPLE_WINDOWS_SQL})"

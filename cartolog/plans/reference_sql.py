@@ -313,3 +313,28 @@ SELECT year(closed_at)::INT AS year, {_editor_case('created_by')} AS created_by,
 FROM facts
 WHERE closed_at IS NOT NULL AND NOT (min_lat = 0 AND min_lon = 0 AND max_lat = 0 AND max_lon = 0)
 GROUP BY ALL"""
+
+EDITOR_RETENTION_BY_LABEL_SQL = f"""{_BASE},
+newcomers AS (
+  SELECT f.uid, {_editor_case('c.created_by')} AS created_by, date_trunc('month', c.closed_at) AS began
+  FROM firsts f JOIN clean c ON c.id = f.first_cs_id),
+judged AS (
+  SELECT created_by, began + INTERVAL 6 MONTH <= (SELECT date_trunc('month', max(closed_at)) FROM clean) AS observed,
+    EXISTS (SELECT 1 FROM clean c WHERE c.uid = n.uid AND date_trunc('month', c.closed_at) = n.began + INTERVAL 6 MONTH) AS active
+  FROM newcomers n)
+SELECT created_by, count(*) AS newcomers, count(*) FILTER (WHERE observed) AS observed,
+  count(*) FILTER (WHERE observed AND active) AS retained,
+  count(*) FILTER (WHERE observed AND active) / nullif(count(*) FILTER (WHERE observed), 0) AS share
+FROM judged GROUP BY created_by"""
+
+CAMPAIGN_OUTCOMES_SQL = f"""{_BASE},
+closed AS (SELECT id, uid, closed_at, num_changes, coalesce({_PIECES.format(c='hashtags')}, []) AS tags FROM facts WHERE closed_at IS NOT NULL),
+carried AS (SELECT *, unnest(tags) AS hashtag FROM closed),
+newcomers AS (SELECT c.hashtag, c.uid, c.closed_at FROM carried c JOIN firsts f ON f.uid = c.uid AND f.first_cs_id = c.id),
+lasting AS (
+  SELECT n.hashtag, count(*) AS newcomers, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM closed o WHERE o.uid = n.uid AND o.closed_at > n.closed_at AND NOT list_contains(o.tags, n.hashtag))) AS continued
+  FROM newcomers n GROUP BY n.hashtag)
+SELECT c.hashtag, count(*) AS changesets, sum(c.num_changes)::BIGINT AS edits, min(c.closed_at) AS first_closed, max(c.closed_at) AS last_closed,
+  count(DISTINCT c.uid) FILTER (WHERE c.uid > 0) AS contributors, coalesce(any_value(l.newcomers), 0) AS newcomers, coalesce(any_value(l.continued), 0) AS continued
+FROM carried c LEFT JOIN lasting l ON l.hashtag = c.hashtag GROUP BY c.hashtag"""

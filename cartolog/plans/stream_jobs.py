@@ -25,11 +25,11 @@ def stream_changeset_upsert_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_monthly_editor_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly changesets per editor label over the latest versions."""
+    """Monthly changesets per editor label, kept up to date with every batch of the feed."""
     Inputs(spark, base)
     paths = sf.StreamPaths(run_dir(spark, "stream-upsert"))
-    sf.run_all(sf.start_changeset_upsert(spark, feed_source(base), paths))
-    return sf.monthly_editor_counts(sf.changeset_state(spark, paths))
+    sf.run_all(sf.start_changeset_upsert(spark, feed_source(base), paths, counts=True))
+    return sf.live_monthly_counts(spark, paths)
 
 
 def stream_late_changesets_job(spark: SparkSession, base: str) -> DataFrame:

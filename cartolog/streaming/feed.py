@@ -9,12 +9,12 @@ effectively exactly-once without deleting anything.
 
 * ``start_changeset_upsert`` keeps the latest version of every changeset id in
   Spark's state store and appends the changed ids per batch; the latest-state
-  table and the monthly counts are reductions of that log.
+  table is a reduction of that log.  With ``counts`` every batch also writes by
+  how much it changes the monthly counts, which ``live_monthly_counts`` adds up.
 * ``start_late_changesets`` is stateless.
 * ``start_new_contributors`` and ``start_dedup_elements`` are streaming
   aggregations in update mode.
-* ``compact_changeset_state`` folds the upsert log into snapshots;
-  ``dedup_within`` is a bounded-state dedup with a delivery-time watermark.
+* ``compact_changeset_state`` folds the upsert log into snapshots.
 """
 
 from __future__ import annotations
@@ -52,6 +52,10 @@ class StreamPaths:
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
 
+    @property
+    def counts(self) -> str:
+        return f"{self.root}/counts"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -95,9 +99,10 @@ def start_quarantine(stream: DataFrame, paths: StreamPaths, available_now: bool
 
 
 def start_changeset_upsert(
-    spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None, counts: bool = False
 ) -> list[StreamingQuery]:
-    """Start the upsert job and its quarantine; returns both queries.
+    """Start the upsert job and its quarantine; returns both queries.  ``counts``
+    also keeps the monthly counts up to date.
 
     The latest version of every id lives in Spark's state store: a streaming
     ``max_by`` over delivery order (seq, pos), so the upsert is combined in
@@ -111,6 +116,8 @@ def start_changeset_upsert(
     def append(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*[F.col(f"v.{c}").alias(c) for c in (*STORE_COLUMNS, "seq", "pos")])
         out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(paths.output)
+        if counts:
+            _append_count_changes(spark, paths, batch_id)
 
     upsert = _writer(latest, paths.checkpoint("upsert"), available_now).outputMode("update").foreachBatch(append).start()
     return [upsert, start_quarantine(stream, paths, available_now)]
@@ -131,12 +138,16 @@ def _latest_snapshot(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame
     return snaps.where(F.col("upto") == upto).select(*_VERSION_COLUMNS), upto
 
 
+def _version_log(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every batch's changed versions; a feed without elements leaves no files, hence the schema."""
+    return spark.read.schema(f"{STORE_SCHEMA}, seq bigint, pos int, batch_id bigint").parquet(paths.output)
+
+
 def _reduced_versions(spark: SparkSession, paths: StreamPaths) -> tuple[DataFrame, int]:
     """Latest version per id (with seq and pos) from the newest snapshot plus
     the log batches after it, and the last batch id included."""
     snapshot, upto = _latest_snapshot(spark, paths)
-    # A feed without elements leaves a log without files, hence the schema.
-    log = spark.read.schema(f"{STORE_SCHEMA}, seq bigint, pos int, batch_id bigint").parquet(paths.output).where(F.col("batch_id") > upto)
+    log = _version_log(spark, paths).where(F.col("batch_id") > upto)
     last = log.agg(F.max("batch_id")).first()[0]
     rows = log.select(*_VERSION_COLUMNS)
     if snapshot is not None:
@@ -146,6 +157,40 @@ def _reduced_versions(spark: SparkSession, paths: StreamPaths) -> tuple[DataFram
     return state, upto if last is None else last
 
 
+def _append_count_changes(spark: SparkSession, paths: StreamPaths, batch_id: int) -> None:
+    """Write what a logged batch changes: one less where its ids were counted, one more where they are now.
+
+    The old places come from the batches before it (the newest snapshot spares
+    the older ones).  A replayed batch writes the same changes again under a new
+    ``attempt``, and readers take one attempt of each batch.
+    """
+    columns = ["id", "closed_at", "tags", "seq", "pos"]
+    log = _version_log(spark, paths)
+    now = log.where(F.col("batch_id") == batch_id).select(*columns)
+    snapshot, upto = _latest_snapshot(spark, paths)
+    # After a replay the newest snapshot may already hold this batch.
+    before = log.where((F.col("batch_id") < batch_id) & (F.col("batch_id") > (upto if upto < batch_id else -1))).select(*columns)
+    if snapshot is not None and upto < batch_id:
+        before = before.unionByName(snapshot.select(*columns))
+
+    def places(rows: DataFrame, change: int) -> DataFrame:
+        latest = rows.groupBy("id").agg(F.max_by(F.struct("closed_at", "tags"), F.struct("seq", "pos")).alias("v")).select("v.*")
+        return monthly_editor_counts(latest).select("cs_month", "created_by", (F.col("cs_count") * change).alias("change"))
+
+    moved = places(before.join(now.select("id").distinct(), "id", "left_semi"), -1).unionByName(places(now, 1))
+    changes = moved.groupBy("cs_month", "created_by").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    changes.select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt")).write.mode("append").parquet(paths.counts)
+
+
+def live_monthly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Changesets per UTC month of closing and editor label, as of the last finished batch."""
+    log = spark.read.schema("cs_month timestamp, created_by string, change bigint, batch_id bigint, attempt string").parquet(paths.counts)
+    # One short row per batch.
+    finished = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    counts = log.join(finished, ["batch_id", "attempt"], "left_semi").groupBy("cs_month", "created_by").agg(F.sum("change").alias("cs_count"))
+    return counts.where(F.col("cs_count") != 0)
+
+
 def compact_changeset_state(spark: SparkSession, paths: StreamPaths) -> int:
     """Fold the log into a new snapshot ``snapshots/upto=<batch id>`` and return
     that batch id.  Readers then skip the older log batches (partition
@@ -271,20 +316,6 @@ def start_dedup_elements(spark: SparkSession, source: str, paths: StreamPaths, a
     return _writer(agg, paths.checkpoint("dedup"), available_now).outputMode("update").foreachBatch(append).start()
 
 
-def dedup_within(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop re-sends of an element delivered within ``delay`` (e.g. '7 days')
-    of its first delivery, keeping the first one.
-
-    A bounded-state alternative to ``start_dedup_elements`` for feeds whose
-    re-sends arrive within a known time: the watermark on the delivery time
-    of each file lets Spark expire old digests from the state store.
-    """
-    delivered = stream.withColumn("delivered_at", file_start(F.col("seq"))).withColumn(
-        "digest", F.sha2(F.col("element"), 256)
-    )
-    return delivered.withWatermark("delivered_at", delay).dropDuplicatesWithinWatermark(["digest"])
-
-
 def distinct_elements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per distinct element: first delivery, raw id and number of copies."""
     log = spark.read.parquet(paths.output)

@@ -1,6 +1,8 @@
 """Streaming jobs: a run stopped after part of the feed and restarted from its
 checkpoint ends in the same state as one run over the whole feed."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from cartolog.streaming import feed as sf
@@ -61,25 +63,30 @@ def test_dedup_restart(spark, sf001, scratch):
     assert got.agg(F.sum("copies")).first()[0] == feed.count()
 
 
-def test_dedup_within_watermark(spark, sf001, scratch):
-    out = f"{scratch}/within"
-    stream = sf.feed_stream(spark, f"{sf001}/changeset_fee[d].parquet")
-
-    def append(batch, batch_id):
-        batch.select("seq", "pos", "element").write.mode("append").parquet(out)
-
-    q = (
-        sf.dedup_within(stream, "36500 days")
-        .writeStream.option("checkpointLocation", f"{scratch}/ck")
-        .trigger(availableNow=True)
-        .foreachBatch(append)
-        .start()
-    )
-    q.awaitTermination()
-    feed = spark.read.parquet(f"{sf001}/changeset_feed.parquet")
-    got = spark.read.parquet(out)
-    assert got.count() == feed.select("element").distinct().count()
-    assert got.select("element").distinct().count() == got.count()
+def test_counts_follow_every_delivery_and_survive_a_replay(spark, scratch):
+    def element(i, month, editor):
+        return (f'<changeset id="{i}" created_at="2024-{month:02}-01T00:00:00Z" closed_at="2024-{month:02}-01T01:00:00Z" num_changes="1">'
+                f'<tag k="created_by" v="{editor}"/></changeset>')
+
+    # Made-up deliveries: the second moves one changeset to another month and one to another editor.
+    deliveries = [[element(1, 1, "iD 2"), element(2, 1, "iD 2"), element(3, 1, "JOSM/1")], [element(1, 2, "iD 2"), element(2, 1, "JOSM/1"), element(3, 1, "JOSM/1")]]
+    expected = [[(1, "JOSM", 1), (1, "iD", 2)], [(1, "JOSM", 2), (2, "iD", 1)]]
+    paths, checkpoint = sf.StreamPaths(f"{scratch}/live"), Path(scratch) / "live/checkpoints/upsert"
+
+    def run():
+        sf.run_all(sf.start_changeset_upsert(spark, f"{scratch}/feed/*", paths, counts=True))
+        return sorted((r.cs_month.month, r.created_by, r.cs_count) for r in sf.live_monthly_counts(spark, paths).collect())
+
+    for n, elements in enumerate(deliveries):
+        rows = [(n, i, text) for i, text in enumerate(elements)]
+        spark.createDataFrame(rows, sf.FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/{n}")
+        assert run() == expected[n]
+    # Without its last commit the batch runs again.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    sf.compact_changeset_state(spark, paths)
+    assert run() == expected[1]
+    assert spark.read.parquet(paths.counts).where("batch_id = 1").select("attempt").distinct().count() == 2
 
 
 def test_feed_without_elements(spark, scratch):
