@@ -4,13 +4,17 @@ A rule ``<host>/<path>`` decides for its host, all subdomains and all paths
 that start with its path; the longest fitting rule wins.  Addresses without a
 rule are judged by templates, learned from the addresses that have one:
 
-1. Path segments with digits, and segments that few pages of the same parent
-   have, become wildcards.  What remains is a small tree of templates per host.
-2. Each node counts how many of its pages the rules block and allow.
-3. A branch whose share of blocked pages does not differ from its parent's by
-   more than chance is merged with it.
-4. The share is smoothed towards that of the same path template on all hosts,
-   and the template is rejected when it reaches the threshold.
+1. Segments with digits become wildcards.  The tree of each host is built from
+   the top, one branching of paths at a time, until every branch holds one path
+   only; segments that few pages of their branch have become wildcards too.
+2. Every branch counts how many of the pages below it the rules block and allow.
+   The share of blocked ones is smoothed towards that of the same template on
+   all hosts.
+3. A branch whose share does not differ from its parent's by more than chance is
+   merged with it.  One without labels has the share of the same template
+   elsewhere, or is merged where that has none either.
+4. A page's template is its deepest branch that is not merged.  It is rejected
+   when its share reaches the threshold.
 
 Defined results: a null address, or one without ``://``, has an empty host and
 path.  Where nothing is labelled, everything is allowed.
@@ -19,6 +23,7 @@ path.  Where nothing is labelled, everything is allowed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +31,6 @@ from pyspark.sql import functions as F
 from cartolog.operators.joins import skew_split_join
 from cartolog.session import stored
 
-#: Levels of the tree below the host; deeper segments count as one wildcard.
-DEPTH = 3
 #: A segment with a smaller share of its parent's pages is a wildcard.
 LEAST_SHARE = 0.01
 #: Labelled pages that the smoothing adds at the rate of the same template elsewhere.
@@ -57,36 +60,78 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tu
     return rule, verdict
 
 
-def _share(blocked: str, labelled: str, prior: Column) -> Column:
-    return (F.col(blocked) + WEIGHT * prior) / (F.col(labelled) + WEIGHT)
+def _share(blocked: Column, labelled: Column, prior: Column) -> Column:
+    return (blocked + WEIGHT * prior) / (labelled + WEIGHT)
+
+
+_COUNTS = ("n", "labelled", "blocked")
+
+
+def _equal_start(a: Column, b: Column) -> Column:
+    """How many leading elements two arrays share."""
+    differs = F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: ~p["a"].eqNullSafe(p["b"]))
+    first = F.array_position(differs, True)
+    return F.when(first == 0, F.size(differs)).otherwise(first - 1).cast("int")
+
+
+def _judge_branches(branches: DataFrame) -> DataFrame:
+    """Add each branch's own share and, unless it is merged with its parent, its template and share as the ones to use.
+
+    ``branches`` has its host, template and counts, and the parent's
+    ``above_labelled``, ``above_share``, ``used_template`` and ``used_share``.
+    """
+    shapes = branches.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    joined = skew_split_join(branches, shapes, "template")
+    share = _share(F.col("blocked"), F.col("labelled"), _share(F.col("all_blocked"), F.col("all_labelled"), F.lit(0.0)))
+    known = F.greatest("labelled", F.lit(1))
+    chance = 2 * F.sqrt(F.col("above_share") * (1 - F.col("above_share")) / known)
+    alike = F.when(F.col("labelled") > 0, F.abs(F.col("blocked") / known - F.col("above_share")) <= chance).otherwise(F.col("all_labelled") == 0)
+    merged = F.coalesce(F.col("above_labelled") > 0, F.lit(False)) & alike
+    own = {"share": share, "used_template": F.when(merged, F.col("used_template")).otherwise(F.col("template")), "used_share": F.when(merged, F.col("used_share")).otherwise(share)}
+    return joined.withColumns(own).drop("all_labelled", "all_blocked", "above_labelled", "above_share")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:
-    """(leaf, rejected) for each template in ``pages`` (host, parts, verdict)."""
-    leaves = stored(
-        pages.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("n"), F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")), "templates"
+    """(leaf, template, rejected) for each distinct path in ``pages`` (host, parts, verdict)."""
+    paths = stored(
+        pages.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("n"), F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+        .withColumn("leaf", _leaf(F.col("host"), F.col("parts"))), "paths"
     )
-    # Rare segments become wildcards, level by level.
-    tree = leaves.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        part = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
-        tree = tree.withColumn("part", part)
-        sizes = tree.groupBy("host", "template", "part").agg(F.sum("n").alias("own"))
-        parents = sizes.groupBy("host", "template").agg(F.sum("own").alias("all"))
-        common = sizes.join(parents, ["host", "template"]).where(F.col("own") >= LEAST_SHARE * F.col("all")).select("host", "template", "part", F.lit(True).alias("common"))
-        tree = tree.join(common, ["host", "template", "part"], "left").withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("common"), F.col("part")).otherwise("*"))).drop("common", "part")
-    tree = stored(tree.select("host", "parts", "template", "labelled", "blocked"), "tree")
-    nodes = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    hosts = tree.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    shapes = tree.groupBy("template").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    elsewhere = _share("all_blocked", "all_labelled", F.lit(0.0))
-    parent = _share("host_blocked", "host_labelled", F.lit(0.0))
-    own = F.col("blocked") / F.greatest("labelled", F.lit(1))
-    chance = 2 * F.sqrt(parent * (1 - parent) / F.greatest("labelled", F.lit(1)))
-    merged = (F.col("labelled") > 0) & (F.abs(own - parent) <= chance)
-    purity = F.when(merged, _share("host_blocked", "host_labelled", elsewhere)).otherwise(_share("blocked", "labelled", elsewhere))
-    verdicts = nodes.join(hosts, "host").join(shapes, "template").select("host", "template", (purity >= THRESHOLD).alias("rejected"))
-    return tree.join(verdicts, ["host", "template"]).select(_leaf(F.col("host"), F.col("parts")).alias("leaf"), "template", "rejected")
+    sums = [F.sum(c).alias(c) for c in _COUNTS]
+    shape = [F.count(F.lit(1)).alias("paths"), F.min("rest").alias("least"), F.max("rest").alias("most")]
+    nothing = [F.lit(None).cast("double").alias(c) for c in ("above_labelled", "above_share", "used_share")]
+    active = paths.select("leaf", "host", *_COUNTS, F.col("parts").alias("rest"), F.col("host").alias("branch"))
+    roots = active.groupBy("branch", "host").agg(*sums, *shape).select("*", F.lit("").alias("template"), F.lit("").alias("used_template"), *nothing)
+    branches, found = stored(_judge_branches(roots), "branches"), []
+    while True:
+        # Each path learns about its branch, and skips what all paths of the branch have in common.
+        details = branches.select("branch", "paths", "template", "used_template", "used_share", F.col("n").alias("above_n"), F.col("labelled").alias("above_labelled"),
+                                  F.col("share").alias("above_share"), _equal_start(F.col("least"), F.col("most")).alias("shared"))
+        placed = stored(skew_split_join(active, details, "branch").withColumns({
+            "template": F.concat("template", _joined(F.slice("rest", F.lit(1), F.col("shared")))), "rest": F.slice("rest", F.col("shared") + 1, F.size("rest")),
+        }), "placed")
+        ends = (F.col("paths") == 1) | (F.size("rest") == 0)
+        found.append(placed.where(ends).select("leaf", F.col("used_template").alias("template"), (F.col("used_share") >= THRESHOLD).alias("rejected")))
+        onward = placed.where(~ends).withColumn("segment", _branch("branch", "template", F.get("rest", F.lit(0))))
+        if onward.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        common = onward.groupBy("segment").agg(F.sum("n").alias("own"), F.first("above_n").alias("all")).select("segment", (F.col("own") >= LEAST_SHARE * F.col("all")).alias("common"))
+        part = F.when(F.col("common"), F.get("rest", F.lit(0))).otherwise("*")
+        active = stored(skew_split_join(onward, common, "segment").withColumns({
+            "branch": _branch("branch", "template", part), "template": F.concat("template", F.lit("/"), part), "rest": F.slice("rest", F.lit(2), F.size("rest")),
+        }).drop("segment", "common", "shared", "paths", "above_n"), "active")
+        above = ("template", "used_template", "used_share", "above_labelled", "above_share")
+        children = active.groupBy("branch", "host").agg(*sums, *shape, *(F.first(c).alias(c) for c in above))
+        branches, active = stored(_judge_branches(children), "branches"), active.drop(*above)
+
+
+def _joined(parts: Column) -> Column:
+    return F.array_join(F.transform(parts, lambda p: F.concat(F.lit("/"), p)), "")
+
+
+def _branch(above: str, template: str, part: Column) -> Column:
+    """A short name for a branch: a digest of its place in the tree."""
+    return F.sha2(F.concat_ws("/", above, template, part).cast("binary"), 256)
 
 
 def _leaf(host: Column, parts: Column) -> Column:
@@ -98,7 +143,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     url = F.col(url_col)
     split = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    general = F.transform(F.slice(F.split(F.regexp_replace("path", "^/+|/+$", ""), "/+"), 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    general = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
     judged = split.withColumns({"rule": rule, "verdict": verdict, "parts": general})
     templates = stored(judge_templates(judged), "judged")
     joined = skew_split_join(judged.withColumn("leaf", _leaf(F.col("host"), F.col("parts"))), templates, "leaf", "left")
