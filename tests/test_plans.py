@@ -1,9 +1,13 @@
 """Physical plans: the changeset reports run without Python, read only the
 columns they need, and broadcast only the period manifest."""
 
+import re
+
 import pytest
 
+from cartolog.operators.entities import assemble_way_geometry
 from cartolog.plans import changeset_jobs, feature_jobs, ingest_jobs
+from cartolog.sources.entities import read_entities, store_node_positions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -44,3 +48,18 @@ def test_only_manifest_is_broadcast(spark, sf001):
     assert "BroadcastNestedLoopJoin" in plan
     for part in plan.split("BroadcastExchange")[1:]:
         assert "period_manifest" in part.split("FileScan")[1][:400] or "LocalTableScan" in part[:2000]
+
+
+def test_stored_node_positions_stay_in_place(spark, sf001):
+    nodes, ways, _ = read_entities(spark, sf001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = store_node_positions(nodes, "node_positions", 4)
+        found, expected = assemble_way_geometry(ways, kept), assemble_way_geometry(ways, nodes)
+        moved = [len(re.findall(r"Exchange hashpartitioning\(ref#", _plan(df))) for df in (found, expected)]
+        assert moved[0] == moved[1] - 1
+        assert sorted(found.collect()) == sorted(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql("DROP TABLE node_positions")
