@@ -23,7 +23,7 @@ from cartolog.plans import ingest
 from cartolog.plans.inputs import Inputs
 from cartolog.session import run_dir, stored
 from cartolog.sources import xml as sx
-from cartolog.sources.manifest import parse_periods
+from cartolog.sources.manifest import TAIL_PERIOD, parse_periods
 from cartolog.sources.store import STORE_COLUMNS, base_name
 
 
@@ -59,9 +59,10 @@ def changeset_feed_validation_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_tail_period_job(spark: SparkSession, base: str) -> DataFrame:
-    """Lay the store out by period, then rebuild only its tail from the feed."""
+    """Rebuild only the store's tail from the feed; history periods are not copied."""
     i = Inputs(spark, base)
-    layout = ingest.lay_out_store(i.store, run_dir(spark, "store"))
+    tail = i.store.where(ingest.period_of_file(F.col("filename")) == TAIL_PERIOD)
+    layout = ingest.lay_out_store(tail, run_dir(spark, "store"))
     return ingest.refresh_tail(i.table("changeset_feed"), _periods(i), layout.path)
 
 
