@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartolog.llm.columns import unused
 from cartolog.operators.joins import skew_split_join
 from cartolog.session import stored
 
@@ -119,5 +120,6 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that hold no window of any item."""
     _, hits = _find(docs, items, size, id_col, text_col, item_id_col, item_text_col)
-    keyed = docs.withColumn("_print", F.xxhash64(text_col))
-    return keyed.join(_lookup(hits.select(F.col("print").alias("_print"))), "_print", "left_anti").drop("_print")
+    key = unused(docs, "print")
+    keyed = docs.withColumn(key, F.xxhash64(text_col))
+    return keyed.join(_lookup(hits.select(F.col("print").alias(key))), key, "left_anti").drop(key)

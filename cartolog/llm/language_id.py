@@ -21,15 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartolog.llm.blocks import slices
+from cartolog.llm.columns import unused
 from cartolog.llm.words import column_bytes
 
 UNDETERMINED = "und"
 #: Labelled documents per language that a model learns from, about.
 SAMPLE_DOCUMENTS = 2_000
+#: Bits by which plain bytes must beat every language before a text counts as being in none.
+SURE_BITS = 64
 
 _FOLD = np.full(256, 32, dtype=np.uint8)
 _FOLD[97:123] = np.arange(97, 123)
@@ -66,9 +70,9 @@ class LanguageModel:
     context: np.ndarray  # three symbols -> 1 + number of the context, or 0
     costs: np.ndarray
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits for each text (a row) under each language (a column)."""
-        out = np.zeros((len(texts), len(self.languages)))
+    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Bits for each text (a row) under each language (a column), and the bytes that they stand for."""
+        out, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         a = self.size
         for low, high in slices(np.diff(column_bytes(texts)[1]), 1 << 20):
             data, offsets = letters(texts.slice(low, high - low))
@@ -81,10 +85,11 @@ class LanguageModel:
             # The three positions that would reach over a border between texts cost nothing.
             start = np.minimum(offsets[:-1], len(entry))
             stop = np.maximum(offsets[1:] - 3, start)
+            sizes[low:high] = stop - start
             for i, costs in enumerate(self.costs):
                 bits = np.concatenate([[0.0], np.cumsum(costs[entry], dtype=np.float64)])
                 out[low:high, i] = bits[stop] - bits[start]
-        return out
+        return out, sizes
 
 
 def _count_grams(batches):
@@ -161,9 +166,15 @@ def _tabulate(grams: pa.Table) -> LanguageModel:
     return LanguageModel(names, number, a, context, costs)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score", only_learned: bool = False
+) -> DataFrame:
     """The documents with their language and its score, the probability that
-    the code lengths give it among the model's languages."""
+    the code lengths give it among the model's languages.
+
+    With ``only_learned``, a text whose code is longer than its plain bytes even
+    in the best language, by ``SURE_BITS``, is in none of them, and also ``und``.
+    """
     if model is None:
         return docs.withColumns({lang_col: F.lit(UNDETERMINED), score_col: F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -171,14 +182,18 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     @F.arrow_udf("struct<lang:string,score:double>")
     def best(texts: pa.Array) -> pa.Array:
         m = shared.value
-        bits = m.code_lengths(texts)
+        bits, sizes = m.code_lengths(texts)
         first = bits.argmin(1)
         score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-        return pa.StructArray.from_arrays([pa.array(m.languages).take(pa.array(first)), pa.array(score)], ["lang", "score"])
+        lang, foreign = pa.array(m.languages).take(pa.array(first)), bits.min(1) >= 8 * sizes + SURE_BITS
+        if only_learned:
+            lang, score = pc.if_else(pa.array(foreign), UNDETERMINED, lang), np.where(foreign, 0.0, score)
+        return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
 
     has_letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_found", best(F.concat(F.lit(_LEAD), F.col(text_col))))
+    key = unused(docs, "found")
+    found = docs.withColumn(key, best(F.concat(F.lit(_LEAD), F.col(text_col))))
     return found.withColumns({
-        lang_col: F.when(has_letters, F.col("_found.lang")).otherwise(F.lit(UNDETERMINED)),
-        score_col: F.when(has_letters, F.col("_found.score")).otherwise(F.lit(0.0)),
-    }).drop("_found")
+        lang_col: F.when(has_letters, F.col(key)["lang"]).otherwise(F.lit(UNDETERMINED)),
+        score_col: F.when(has_letters, F.col(key)["score"]).otherwise(F.lit(0.0)),
+    }).drop(key)

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartolog.llm.blocks import differences, pack, slices, unpack
+from cartolog.llm.columns import unused
 from cartolog.llm.words import column_bytes, mix, split_words, window_hashes, window_starts
 from cartolog.operators.graph import connected_components
 from cartolog.operators.joins import skew_split_join
@@ -46,6 +47,8 @@ BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 2_000
 
 #: Hash buckets of signatures at least, so that small and large inputs chain a document equally often.
 LEAST_BUCKETS = 64
+#: Bytes of text whose signatures fill a bucket, which one task holds; they take about as many bytes packed.
+BUCKET_BYTES = 32 << 20
 #: Bytes of text that are signed at a time.
 SIGN_BYTES = 4 << 20
 
@@ -256,8 +259,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     the document itself included.  ``row_key`` is the hash of id and text, and
     ``stays`` is true for one document of each group.
     """
-    spark = docs.sparkSession
-    buckets = max(LEAST_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    text_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, math.ceil(text_bytes / BUCKET_BYTES))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("print"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_sign(size, percent, buckets), "bucket int, base long, block binary"), "signatures")
     documents = signed.where("bucket = -1").select("base", "block").mapInArrow(
@@ -300,6 +303,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near copies: of each group, that with the smallest id stays."""
-    stay = near_duplicates(docs, size, percent, id_col, text_col).where("stays").select("row_key")
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col).cast("long"), text_col))
-    return keyed.join(stay, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    key = unused(docs, "row_key")
+    stay = near_duplicates(docs, size, percent, id_col, text_col).where("stays").select(F.col("row_key").alias(key))
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col).cast("long"), text_col))
+    return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -34,6 +34,8 @@ from cartolog.llm.words import Words, split_words, window_hashes, window_starts
 
 #: Bytes of text in a shard.
 SHARD_BYTES = 12 << 20
+#: Bytes of text whose hashes fill a bucket.  Larger buckets mean fewer pairs of a shard and a bucket.
+BUCKET_BYTES = 24 << 20
 #: Bits of a block's hash beside its bucket; a chance hit only costs an exact comparison.
 _BLOCK_BITS = 28
 _NO_ID = np.iinfo(np.int64).max
@@ -91,9 +93,16 @@ def _hits(table: pa.Table) -> pa.Table:
     repeated = (np.diff(np.append(start, len(keys))) > 1) | (flag >= 2)
     hit = (keys[start[repeated & (flag % 2 == 1)]] >> np.uint64(2)).astype(np.uint32)
     bucket = np.uint64(table["bucket"][0].as_py()) << np.uint64(_BLOCK_BITS)
-    out = [np.intersect1d(p, hit, assume_unique=True) for p in parts]
-    kept = [(s, pack(p.astype(np.uint64) | bucket)) for s, p in zip(shards, out, strict=True) if len(p)]
-    return pa.table({"shard": pa.array([s for s, _ in kept], pa.int32()), "block": pa.array([b for _, b in kept], pa.binary())})
+    every, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    found = np.append(hit, 0)[np.searchsorted(hit, every)] == every if len(hit) else np.zeros(len(every), bool)
+    return _by_shard(shards, owner[found], every[found].astype(np.uint64) | bucket)
+
+
+def _by_shard(shards: list[int], owner: np.ndarray, hashes: np.ndarray) -> pa.Table:
+    """A row (shard, block) for each shard with hashes; ``owner`` ascends and numbers the shards."""
+    start = np.flatnonzero(np.diff(owner, prepend=-1))
+    blocks = [pack(part) for part in np.split(hashes, start[1:])] if len(start) else []
+    return pa.table({"shard": pa.array([shards[i] for i in owner[start]], pa.int32()), "block": pa.array(blocks, pa.binary())})
 
 
 def _received(table: pa.Table) -> np.ndarray:
@@ -146,9 +155,8 @@ def _later(table: pa.Table) -> pa.Table:
     smallest = np.repeat(np.minimum.reduceat(ids, start), np.diff(np.append(start, len(ids))))
     later = ids > smallest
     first, owner = first[later], owner[later]
-    out = [(s, first[owner == i]) for i, s in enumerate(shards)]
-    out = [(s, pack(f)) for s, f in out if len(f)]
-    return pa.table({"shard": pa.array([s for s, _ in out], pa.int32()), "block": pa.array([b for _, b in out], pa.binary())})
+    order = np.argsort(owner, kind="stable")
+    return _by_shard(shards, owner[order], first[order])
 
 
 def _joined(words: Words, keep: np.ndarray) -> pa.Array:
@@ -203,18 +211,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     """One row per document: (id, n_words, n_removed, text), the text being the
     kept words joined by one space."""
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    shards = max(buckets, math.ceil(size / SHARD_BYTES))
+    shards, buckets = (max(least, math.ceil(size / part)) for part in (SHARD_BYTES, BUCKET_BYTES))
     block = (window + 1) // 2
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(shards)).cast("int").alias("shard"),
     )
     packed = "bucket int, shard int, block binary"
-    probes = rows.groupBy("shard").applyInArrow(_probes(block, shards), packed)
+    probes = rows.groupBy("shard").applyInArrow(_probes(block, buckets), packed)
     hits = probes.groupBy("bucket").applyInArrow(_hits, "shard int, block binary")
-    windows = rows.groupBy("shard").cogroup(hits.groupBy("shard")).applyInArrow(_windows(window, block, shards), packed)
+    windows = rows.groupBy("shard").cogroup(hits.groupBy("shard")).applyInArrow(_windows(window, block, buckets), packed)
     later = windows.groupBy("bucket").applyInArrow(_later, "shard int, block binary")
     out = rows.groupBy("shard").cogroup(later.groupBy("shard")).applyInArrow(_remove(window), "id long, n_words long, n_removed long, text string")
     return out.withColumnRenamed("id", id_col)

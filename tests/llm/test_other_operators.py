@@ -31,6 +31,12 @@ def test_languages(spark):
     new = spark.createDataFrame([("THE dog and the cat",), ("die Katze und der Hund",), ("123 !",), ("",), (None,)], "text string")
     assert [r.lang_pred for r in identify_language(new, train(docs)).collect()] == ["en", "de", "und", "und", "und"]
     assert {r.lang_pred for r in identify_language(new, train(docs.limit(0))).collect()} == {"und"}
+    # Made-up texts in scripts that the model never saw, and one too short to tell.
+    other = spark.createDataFrame([("это русский текст о погоде", 1), ("这是中文文本内容测试", 2), ("ok", 3), ("the house and the dog", 4)], "text string, found int")
+    longer = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), F.lit(500)))
+    assert [r.lang_pred == "und" for r in identify_language(other, train(longer), only_learned=True).collect()] == [True, True, False, False]
+    assert {r.lang_pred for r in identify_language(other, train(docs)).collect()} <= {"en", "de"}
+    assert [r.found for r in identify_language(other, train(docs)).collect()] == [1, 2, 3, 4]
 
 
 def test_packing_is_gapless_and_complete(spark):
