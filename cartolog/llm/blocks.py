@@ -7,6 +7,8 @@ byte planes, then zstd, which is two to five bytes for each.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,3 +54,16 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, i
         high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + limit, "right")))
         yield low, high
         low = high
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers live on after a task, beside those of the next stages; what
+    their allocators keep for later would count against the executor.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -32,6 +32,8 @@ from cartolog.llm.words import column_bytes
 UNDETERMINED = "und"
 #: Labelled documents per language that a model learns from, about.
 SAMPLE_DOCUMENTS = 2_000
+#: Bytes of text counted and scored at a time; a task needs some eighty times as much for them.
+COUNT_BYTES, SCORE_BYTES = 1 << 20, 1 << 18
 #: Bits by which plain bytes must beat every language before a text counts as being in none.
 SURE_BITS = 64
 
@@ -74,7 +76,7 @@ class LanguageModel:
         """Bits for each text (a row) under each language (a column), and the bytes that they stand for."""
         out, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         a = self.size
-        for low, high in slices(np.diff(column_bytes(texts)[1]), 1 << 20):
+        for low, high in slices(np.diff(column_bytes(texts)[1]), SCORE_BYTES):
             data, offsets = letters(texts.slice(low, high - low))
             s = self.symbol[data]
             if len(s) < 4:
@@ -95,21 +97,23 @@ class LanguageModel:
 def _count_grams(batches):
     """(lang, gram, n): how often each four bytes occur in a batch's texts."""
     for batch in batches:
-        langs = batch.column(0).dictionary_encode()
-        data, offsets = letters(batch.column(1))
-        data = data.astype(np.uint32)
-        names = langs.dictionary.to_pylist()
-        index = np.asarray(langs.indices)
-        grams = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
-        inside = np.ones(len(grams), dtype=bool)
-        for back in (1, 2, 3):
-            inside[np.clip(offsets[1:-1] - back, 0, len(grams) - 1)] = False
-        key = (np.repeat(index, np.diff(offsets))[: len(grams)].astype(np.uint64) << np.uint64(32)) | grams
-        key, n = np.unique(key[inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([names[i] for i in (key >> np.uint64(32)).tolist()], pa.string()), pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n.astype(np.int64))],
-            ["lang", "gram", "n"],
-        )
+        for low, high in slices(np.diff(column_bytes(batch.column(1))[1]), COUNT_BYTES):
+            part = batch.slice(low, high - low)
+            langs = part.column(0).dictionary_encode()
+            data, offsets = letters(part.column(1))
+            data = data.astype(np.uint32)
+            names = langs.dictionary.to_pylist()
+            index = np.asarray(langs.indices)
+            grams = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
+            inside = np.ones(len(grams), dtype=bool)
+            for back in (1, 2, 3):
+                inside[np.clip(offsets[1:-1] - back, 0, len(grams) - 1)] = False
+            key = (np.repeat(index, np.diff(offsets))[: len(grams)].astype(np.uint64) << np.uint64(32)) | grams
+            key, n = np.unique(key[inside], return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([names[i] for i in (key >> np.uint64(32)).tolist()], pa.string()), pa.array((key & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n.astype(np.int64))],
+                ["lang", "gram", "n"],
+            )
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartolog.llm.blocks import differences, pack, slices, unpack
+from cartolog.llm.blocks import differences, pack, release_memory, slices, unpack
 from cartolog.llm.columns import unused
 from cartolog.llm.words import column_bytes, mix, split_words, window_hashes, window_starts
 from cartolog.operators.graph import connected_components
@@ -174,6 +174,7 @@ def _sign(size: int, percent: int, buckets: int):
                     order = np.argsort(part, kind="stable")
                     rows.append((int(q), base, pack(differences(part[order]), owners[order].astype(np.uint32))))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)], ["bucket", "base", "block"])
+        release_memory()
 
     return run
 

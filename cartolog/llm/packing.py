@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartolog.llm.blocks import slices
+from cartolog.llm.blocks import release_memory, slices
 from cartolog.llm.tokens import ByteTokenizer
 from cartolog.llm.words import column_bytes
 from cartolog.session import stored
@@ -151,6 +151,8 @@ def _pieces(folder: str, capacity: int):
                         start, end, piece = end, end + capacity, piece + 1
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["id", "piece", "start", "length", "ids_crc32", "task", "number"])
+        tokenizer = None
+        release_memory()
 
     return run
 
