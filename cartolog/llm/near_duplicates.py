@@ -223,8 +223,11 @@ def linked_forest(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         part = np.zeros((n, width), dtype=np.float32)
         part[row[a:b], at[a:b] - low] = 1
         common += part @ part.T
-    common = common.astype(np.int64)
-    links = common * (100 + percent) >= percent * (counts[:, None] + counts[None, :])
+    links = np.empty((n, n), dtype=bool)
+    # Exact integers take several times the memory, so a few rows at a time.
+    for low in range(0, n, 256):
+        rows = slice(low, low + 256)
+        links[rows] = common[rows].astype(np.int64) * (100 + percent) >= percent * (counts[rows, None] + counts[None, :])
     links[counts == 0] = False
     left, right, seen = [], [], np.zeros(n, dtype=bool)
     for root in range(n):
