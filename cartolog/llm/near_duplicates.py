@@ -203,6 +203,8 @@ def _chain(table: pa.Table) -> pa.Table:
     hub = np.repeat(np.minimum.reduceat(refs, start), np.diff(np.append(start, len(refs))))
     link = hub != refs
     edges = np.unique(np.stack([refs[link], hub[link]], 1), axis=0) if link.any() else np.zeros((0, 2), np.int64)
+    del parts, refs, order, start, hub, link
+    release_memory()
     return pa.table({"src": edges[:, 0], "dst": edges[:, 1]})
 
 
