@@ -4,13 +4,13 @@ Every item is cut into windows of ``size`` words.  This is a set join for full
 containment, so one prefix token of a window is enough: its rarest word in the
 corpus.  A document can only contain the window where it has that word.
 
-1. The longest words of a window are its candidates, as long words are seldom
-   frequent.  One pass over all documents finds every place of a candidate.
-2. These places are also the counts over the corpus: each window is kept under
-   its rarest candidate, with that word's place in it.
-3. Documents and windows join by the word; the window's other candidate must
-   stand in the document at the right distance.
-4. Only texts with such a fit are read again, to compare the window's words.
+1. All words of the corpus are counted, added up inside each task first.
+2. Each distinct window is kept under its rarest word, with that word's place
+   in it; a window with a word that no document has is ruled out.
+3. One pass over the documents meets these words.  Where one stands, the window
+   must fit between the first and the last word, and the words there must have
+   its hash.  What is left is compared with the window's own words.
+4. Items are looked up by window at the end.
 
 Only built-in column functions run here.  Words are runs of digits, letters
 and characters beyond ASCII; A-Z count as a-z.
@@ -23,6 +23,8 @@ that repeat an id are documents of their own.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,9 @@ from cartolog.llm.columns import unused
 from cartolog.operators.joins import skew_split_join
 from cartolog.session import stored
 
-#: Most rows of a table of words or fingerprints that joins may broadcast; a larger one is shuffled.
+#: Most rows of a narrow table that joins may broadcast.  More windows are searched for in several
+#: passes over the documents; larger tables of other kinds are shuffled.
 BROADCAST_ROWS = 500_000
-#: Words of a window that are counted in the corpus to find its rarest.
-CANDIDATES = 2
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,7 +49,7 @@ def words_of(text: Column) -> Column:
 
 def _lookup(keys: DataFrame) -> DataFrame:
     """The distinct rows of a narrow table, to be broadcast if they are few."""
-    keys = stored(keys.distinct(), "keys")
+    keys = stored(keys.distinct(), "lookup")
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
@@ -60,46 +61,52 @@ def benchmark_windows(items: DataFrame, size: int, id_col: str = "item_id", text
     return words.select("item", F.explode(F.array_distinct(cut)).alias("window"))
 
 
-def _find(docs: DataFrame, items: DataFrame, size: int, id_col: str, text_col: str, item_id_col: str, item_text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Documents as (id, print, n_words), and hits as (print, hits, items); ``print`` is a text's hash."""
-    windows = stored(benchmark_windows(items, size, item_id_col, item_text_col).select(F.xxhash64("item", "window").alias("key"), "item", "window"), "windows")
-    longest = F.slice(F.sort_array(F.transform("window", lambda w, i: F.struct(F.char_length(w).alias("n"), F.xxhash64(w).alias("word"), i.alias("at"))), asc=False), 1, CANDIDATES)
-    candidates = stored(windows.select("key", F.inline(longest)).drop("n"), "candidates")
+def rarest_words(docs: DataFrame, windows: DataFrame, text_col: str) -> DataFrame:
+    """(key, size, word, at): each window's rarest word in the corpus, hashed, and its place from 0.
+
+    Windows with a word that no document has are left out.
+    """
+    parts = windows.select("key", F.size("window").alias("size"), F.posexplode("window").alias("at", "word")).withColumn("word", F.xxhash64("word"))
+    words = docs.select(F.posexplode(words_of(F.col(text_col))).alias("place", "word")).where("place > 0").select(F.xxhash64("word").alias("word"))
+    counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("corpus")).join(parts.select("word").distinct(), "word", "left_semi"), "counts")
+    rarest = skew_split_join(parts, counts, "word", "left").groupBy("key", "size").agg(F.min(F.struct(F.coalesce("corpus", F.lit(0)).alias("corpus"), "word", "at")).alias("r"))
+    return rarest.where("r.corpus > 0").select("key", "size", "r.word", "r.at")
+
+
+def _find(docs: DataFrame, windows: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Documents as (id, print, n_words), and windows in them as (print, start, size, key).
 
-    # The place of the empty word is one more than the number of words.
-    ending = F.xxhash64(F.lit(""))
-    known = _lookup(candidates.select("word").union(docs.sparkSession.range(1).select(ending.alias("word"))))
+    ``print`` is a text's hash, ``windows`` has the columns key and window.
+    """
+    anchors = stored(rarest_words(docs, windows, text_col), "anchors")
+    passes = max(1, math.ceil(anchors.count() / BROADCAST_ROWS))
+    # The place of the empty word behind the last one tells the number of words.
+    ending = docs.sparkSession.range(1).select(F.lit(None).cast("long").alias("key"), F.lit(0).alias("size"), F.xxhash64(F.lit("")).alias("word"), F.lit(0).alias("at"))
     text = F.col(text_col)
-    places = stored(
+    words = (
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("print"), words_of(text).alias("w"))
-        .select("id", "print", F.posexplode("w").alias("place", "word"))
-        .select("id", "print", "place", F.xxhash64("word").alias("word"))
-        .join(known, "word")
-        .where("place > 0"),
-        "places",
+        .select("id", "print", "w", F.posexplode("w").alias("place", "word"))
+        .where("place > 0").withColumn("word", F.xxhash64("word"))
     )
-    every = places.where(F.col("word") == ending).select("id", "print", (F.col("place") - 1).cast("long").alias("n_words"))
-    met = places.where(F.col("word") != ending).select("print", "place", "word")
-    counts = met.groupBy("word").agg(F.count(F.lit(1)).alias("corpus"))
-    # Rarest first; a candidate that no document has rules its window out.
-    ranked = candidates.join(counts, "word", "left").groupBy("key").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("corpus", F.lit(0)).alias("corpus"), "word", "at"))).alias("c"))
-    anchors = stored(ranked.where(F.col("c")[0]["corpus"] > 0).select(
-        "key", F.col("c")[0]["word"].alias("word"), F.col("c")[0]["at"].alias("at"), F.element_at("c", -1)["word"].alias("other"), F.element_at("c", -1)["at"].alias("other_at")
-    ), "anchors")
-    starts = met.join(anchors, "word").select("print", "key", (F.col("place") - F.col("at")).alias("start"), F.col("other").alias("word"), (F.col("place") - F.col("at") + F.col("other_at")).alias("place"))
-    fits = starts.where("start > 0").join(met, ["print", "word", "place"], "left_semi").select("print", "key", "start").join(windows, "key")
-    per_text = stored(fits.groupBy("print").agg(F.collect_set(F.struct("start", "window", "item")).alias("fits")), "fits")
-    texts = (
-        docs.select(F.xxhash64(text).alias("print"), text.alias("text")).join(_lookup(per_text.select("print")), "print", "left_semi")
-        .groupBy("print").agg(F.first("text").alias("text")).select("print", words_of(F.col("text")).alias("w"))
-    )
-    equal = F.filter("fits", lambda f: F.slice("w", f["start"] + 1, F.size(f["window"])) == f["window"])
-    hits = stored(per_text.join(texts, "print").select("print", equal.alias("fits")).where(F.size("fits") > 0).select(
-        "print",
-        F.array_sort(F.array_distinct(F.flatten(F.transform("fits", lambda f: F.sequence(f["start"] - 1, f["start"] + F.size(f["window"]) - 2))))).alias("hits"),
-        F.array_compact(F.array_distinct(F.transform("fits", lambda f: f["item"]))).alias("items"),
-    ), "hits")
-    return every, hits
+    start = F.col("place") - F.col("at")
+    there = F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("size"))
+    fits = (start > 0) & (start + F.col("size") < F.size("w")) & (F.xxhash64(there) == F.col("key"))
+    met = None
+    for i in range(passes):
+        part = anchors.where(F.pmod("key", F.lit(passes)) == i)
+        part = words.join(F.broadcast(part if i else part.unionByName(ending)), "word").where(F.col("key").isNull() | fits)
+        part = part.select("id", "print", "place", "key", "size", start.alias("start"), F.when(F.col("key").isNotNull(), there).alias("there"))
+        met = part if met is None else met.unionByName(part)
+    met = stored(met, "met")
+    every = met.where("key IS NULL").select("id", "print", (F.col("place") - 1).cast("long").alias("n_words"))
+    found = met.where("key IS NOT NULL").select("print", "start", "size", "key", "there").dropDuplicates(["print", "start", "key"])
+    return every, stored(skew_split_join(found, windows, "key").where("there = window").select("print", "start", "size", "key"), "found")
+
+
+def _keyed(items: DataFrame, size: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Windows of items as (item, key), and the distinct ones as (key, window)."""
+    cut = stored(benchmark_windows(items, size, id_col, text_col).select("item", F.xxhash64("window").alias("key"), "window"), "windows")
+    return cut.select("item", "key"), stored(cut.select("key", "window").dropDuplicates(["key"]), "distinct")
 
 
 def mark_contamination(
@@ -110,7 +117,15 @@ def mark_contamination(
     ``hits`` holds the covered word positions from 0, in order, and ``items``
     the ids of the items that have a window in the document.
     """
-    every, hits = _find(docs, items, size, id_col, text_col, item_id_col, item_text_col)
+    owners, windows = _keyed(items, size, item_id_col, item_text_col)
+    every, found = _find(docs, windows, id_col, text_col)
+    covered = F.flatten(F.transform(F.collect_set(F.struct("start", "size")), lambda f: F.sequence(f["start"] - 1, f["start"] + f["size"] - 2)))
+    listed = found.select("print", "key").distinct().join(_lookup(owners.where("item IS NOT NULL")), "key")
+    hits = stored(
+        found.groupBy("print").agg(F.array_sort(F.array_distinct(covered)).alias("hits"))
+        .join(listed.groupBy("print").agg(F.collect_set("item").alias("items")), "print", "left"),
+        "hits",
+    )
     none = (F.array().cast(hits.schema[c].dataType) for c in ("hits", "items"))
     return skew_split_join(every, hits, "print", "left").select(F.col("id").alias(id_col), "n_words", *(F.coalesce(c, n).alias(c) for c, n in zip(("hits", "items"), none, strict=True)))
 
@@ -119,7 +134,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, size: int = 10, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
     """The documents that hold no window of any item."""
-    _, hits = _find(docs, items, size, id_col, text_col, item_id_col, item_text_col)
+    _, found = _find(docs, _keyed(items, size, item_id_col, item_text_col)[1], id_col, text_col)
     key = unused(docs, "print")
     keyed = docs.withColumn(key, F.xxhash64(text_col))
-    return keyed.join(_lookup(hits.select(F.col("print").alias(key))), key, "left_anti").drop(key)
+    return keyed.join(_lookup(found.select(F.col("print").alias(key))), key, "left_anti").drop(key)

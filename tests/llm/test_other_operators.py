@@ -12,7 +12,7 @@ from cartolog.llm.packing import pack_documents
 from cartolog.llm.personal_data import find_spans
 from cartolog.llm.tokens import ByteTokenizer
 from cartolog.llm.url_templates import judge_urls
-from cartolog.llm.vector_search import nearest_neighbours
+from cartolog.llm.vector_search import bit_products, encode, nearest_neighbours
 from cartolog.llm.warc import payload_sizes, read_warc, write_warc
 
 
@@ -83,6 +83,25 @@ def test_neighbours_equal_brute_force(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == want
 
 
+def test_copies_of_a_row_take_no_places(spark):
+    points = np.random.default_rng(4).normal(size=(30, 70)).astype(np.float32)
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    nearest = int(np.argsort(((points - points[0]) ** 2).sum(1))[1])
+    got = nearest_neighbours(spark.createDataFrame(rows + 40 * [rows[nearest]], "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+    distance = np.sqrt(((points.astype(float) - points[0]) ** 2).sum(1))
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == np.argsort(distance)[1:11].tolist()
+
+
+def test_bit_counts_give_inner_products():
+    rng = np.random.default_rng(5)
+    for size in (3, 64, 100):
+        vectors, query = rng.normal(size=(50, size)), rng.normal(size=size)
+        codes, _, _ = encode(vectors, np.eye(size))
+        got, off = bit_products(np.ascontiguousarray(codes.T), np.bitwise_count(codes).sum(1, dtype=np.int64), query)
+        assert np.all(np.abs(got - np.where(vectors > 0, 1, -1) @ query) <= off + 1e-9)
+        assert off < 0.1 * np.abs(query).sum()
+
+
 def test_address_rules(spark):
     rules = (("com/", "allow"), ("a.com/en/", "block"), ("net/es/", "block"))
     urls = ["http://A.com/en/1", "https://x.a.com/de/1?q", "http://b.net/es/2#t", "http://b.net", None, "no address", "http://acom/en/"]

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cartolog.llm import decontamination
 from cartolog.llm.decontamination import drop_contaminated, mark_contamination
 from cartolog.llm.near_duplicates import drop_near_duplicates, near_duplicates, signatures
 from cartolog.llm.repeated_passages import remove_repeated_passages
@@ -166,6 +167,20 @@ def test_contamination_equals_search_for_every_window(spark):
     assert sorted(clean, key=_order) == sorted((d for d, w in zip(docs, want, strict=True) if not w[2]), key=_order)
 
 
+def test_many_windows_are_searched_in_several_passes(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"see a{i} b{i} c{i} d") for i in range(20)] + [(99, None)], DOCS)
+    items = spark.createDataFrame([(i, f"a{i} b{i} c{i}") for i in range(0, 20, 2)], ITEMS)
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 3)
+    got = {r[0]: tuple(r[1:]) for r in mark_contamination(docs, items).collect()}
+    assert got == {i: (5, [] if i % 2 else [1, 2, 3], [] if i % 2 else [i]) for i in range(20)} | {99: (0, [], [])}
+
+
+def test_windows_stand_under_their_rarest_word(spark):
+    docs = spark.createDataFrame([(1, "extraordinarily the the of extraordinarily extraordinarily"), (2, "of the")], DOCS)
+    windows = spark.createDataFrame([(1, ["extraordinarily", "the", "of"]), (2, ["the", "missing"])], "key long, window array<string>")
+    assert [(r.key, r.size, r.at) for r in decontamination.rarest_words(docs, windows, "text").collect()] == [(1, 3, 2)]
+
+
 def test_items_without_an_id_are_found_but_not_listed(spark):
     docs = spark.createDataFrame([(1, "see one two three here"), (2, "one two"), (3, "four five")], DOCS)
     items = spark.createDataFrame([(None, "one two three"), (None, "one two three"), (8, "four five")], ITEMS)
