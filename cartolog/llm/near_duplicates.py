@@ -196,14 +196,17 @@ def _chain(table: pa.Table) -> pa.Table:
         steps, doc = unpack(block, np.uint64, np.uint32)
         parts.append(np.cumsum(steps, dtype=np.uint64))
         refs.append(doc.astype(np.int64) + base)
-    parts, refs = np.concatenate(parts), np.concatenate(refs)
+    parts = np.concatenate(parts)
+    refs = np.concatenate(refs)
     order = np.argsort(parts)
-    parts, refs = parts[order], refs[order]
+    parts = parts[order]
+    refs = refs[order]
+    del order
     start = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
     hub = np.repeat(np.minimum.reduceat(refs, start), np.diff(np.append(start, len(refs))))
     link = hub != refs
     edges = np.unique(np.stack([refs[link], hub[link]], 1), axis=0) if link.any() else np.zeros((0, 2), np.int64)
-    del parts, refs, order, start, hub, link
+    del parts, refs, start, hub, link
     release_memory()
     return pa.table({"src": edges[:, 0], "dst": edges[:, 1]})
 
@@ -218,18 +221,22 @@ def linked_forest(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
     row, at = np.repeat(np.arange(n), counts)[keep], column[at[keep]]
     order = np.argsort(at, kind="stable")
     row, at = row[order], at[order]
+    del values, often, column, keep, order
     common = np.zeros((n, n), dtype=np.float32)
-    width = max(64, min(8192, (16 << 20) // max(n, 1)))
+    width = max(64, min(8192, (4 << 20) // max(n, 1)))
     for low in range(0, int(at[-1]) + 1 if len(at) else 0, width):
         a, b = np.searchsorted(at, [low, low + width])
         part = np.zeros((n, width), dtype=np.float32)
         part[row[a:b], at[a:b] - low] = 1
-        common += part @ part.T
-    links = np.empty((n, n), dtype=bool)
-    # Exact integers take several times the memory, so a few rows at a time.
-    for low in range(0, n, 256):
-        rows = slice(low, low + 256)
-        links[rows] = common[rows].astype(np.int64) * (100 + percent) >= percent * (counts[rows, None] + counts[None, :])
+        # Each pair once, and a few rows at a time, so that no second square is held.
+        for first in range(0, n, 256):
+            common[first : first + 256, first:] += part[first : first + 256] @ part[first:].T
+    links = np.zeros((n, n), dtype=bool)
+    for first in range(0, n, 256):
+        rows = slice(first, first + 256)
+        links[rows, first:] = common[rows, first:].astype(np.int64) * (100 + percent) >= percent * (counts[rows, None] + counts[None, first:])
+    del common
+    links |= links.T
     links[counts == 0] = False
     left, right, seen = [], [], np.zeros(n, dtype=bool)
     for root in range(n):
@@ -253,6 +260,10 @@ def _compare(size: int, percent: int):
         _, first = np.unique(digest, return_index=True)
         sets, offsets = shingle_sets(table["text"].combine_chunks().take(pa.array(first)), size)
         left, right = linked_forest(sets, offsets, percent)
+        large = len(sets) > BLOCK_SHINGLES // 10 or len(first) > BLOCK_DOCUMENTS // 4
+        del sets, offsets
+        if large:
+            release_memory()
         return pa.table({"src": digest[first[left]], "dst": digest[first[right]]})
 
     return run
