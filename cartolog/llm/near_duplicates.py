@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from cartolog.llm.blocks import differences, pack, release_memory, slices, unpack
 from cartolog.llm.columns import unused
+from cartolog.llm.key_filter import mark_possible
 from cartolog.llm.words import column_bytes, mix, split_words, window_hashes, window_starts
 from cartolog.operators.graph import connected_components
 from cartolog.operators.joins import skew_split_join
@@ -49,6 +50,8 @@ BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 2_000
 LEAST_BUCKETS = 64
 #: Bytes of text whose signatures fill a bucket, which one task holds; they take about as many bytes packed.
 BUCKET_BYTES = 32 << 20
+#: Bytes of packed signatures that are chained at a time.
+CHAIN_BYTES = 6 << 20
 #: Bytes of text that are signed at a time.
 SIGN_BYTES = 4 << 20
 
@@ -143,7 +146,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.
 
 
 def _sign(size: int, percent: int, buckets: int):
-    """Rows (bucket, base, block): signatures by bucket, and documents under bucket -1."""
+    """Rows (bucket, base, block): signatures by bucket, and each slice's documents under a negative one of their own."""
 
     def run(batches):
         task, n_slice = TaskContext.get().partitionId(), 0
@@ -156,11 +159,12 @@ def _sign(size: int, percent: int, buckets: int):
                 counts = np.diff(offsets)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
                 digest = mix(sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
-                base = (task << 42) | (n_slice << _ROW_BITS)
+                number = (task << 20) | n_slice
+                base = number << _ROW_BITS
                 n_slice += 1
                 _, first, group = np.unique(digest, return_index=True, return_inverse=True)
                 lead = first[group]
-                rows = [(-1, base, pack(ids[a:b], known[a:b].astype(np.uint8), prints[a:b], digest, counts, lead))]
+                rows = [(-1 - number, base, pack(ids[a:b], known[a:b].astype(np.uint8), prints[a:b], digest, counts, lead))]
                 own = lead == np.arange(b - a)
                 keep = np.repeat(own, counts)
                 signs, doc = signatures(sets[keep], np.concatenate([[0], np.cumsum(np.where(own, counts, 0))]), percent)
@@ -173,7 +177,7 @@ def _sign(size: int, percent: int, buckets: int):
                     part, owners = tail[cuts[q] : cuts[q + 1]], doc[cuts[q] : cuts[q + 1]]
                     order = np.argsort(part, kind="stable")
                     rows.append((int(q), base, pack(differences(part[order]), owners[order].astype(np.uint32))))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)], ["bucket", "base", "block"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["bucket", "base", "block"])
         release_memory()
 
     return run
@@ -189,15 +193,19 @@ def _documents(batches):
             )
 
 
-def _chain(table: pa.Table) -> pa.Table:
-    """Of one bucket: each document with the smallest one that has the same signature."""
+def _hub_links(table: pa.Table, low: np.uint64, high: np.uint64) -> np.ndarray:
+    """(document, smallest document with the same signature), for signatures from ``low`` to below ``high``."""
     parts, refs = [], []
-    for base, block in zip(table["base"].to_pylist(), table["block"].to_pylist(), strict=True):
-        steps, doc = unpack(block, np.uint64, np.uint32)
-        parts.append(np.cumsum(steps, dtype=np.uint64))
-        refs.append(doc.astype(np.int64) + base)
+    for base, block in zip(table["base"].to_pylist(), table["block"], strict=True):
+        steps, doc = unpack(block.as_py(), np.uint64, np.uint32)
+        part = np.cumsum(steps, dtype=np.uint64)
+        a, b = np.searchsorted(part, np.array([low, high]))
+        parts.append(part[a:b].copy())
+        refs.append(doc[a:b].astype(np.int64) + base)
     parts = np.concatenate(parts)
     refs = np.concatenate(refs)
+    if not len(parts):
+        return np.zeros((0, 2), np.int64)
     order = np.argsort(parts)
     parts = parts[order]
     refs = refs[order]
@@ -205,10 +213,21 @@ def _chain(table: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
     hub = np.repeat(np.minimum.reduceat(refs, start), np.diff(np.append(start, len(refs))))
     link = hub != refs
-    edges = np.unique(np.stack([refs[link], hub[link]], 1), axis=0) if link.any() else np.zeros((0, 2), np.int64)
-    del parts, refs, start, hub, link
+    return np.unique(np.stack([refs[link], hub[link]], 1), axis=0) if link.any() else np.zeros((0, 2), np.int64)
+
+
+def _chain(table: pa.Table) -> pa.Table:
+    """Of one bucket: each document with the smallest one that has the same signature.
+
+    Blocks of documents pass as they are, so that signatures are moved once and never stored.
+    """
+    if table["bucket"][0].as_py() < 0:
+        return pa.table({"src": table["base"], "dst": pa.nulls(len(table), pa.int64()), "block": table["block"]})
+    pieces = math.ceil(table["block"].nbytes / CHAIN_BYTES)
+    bounds = [np.uint64((i << _SIGNATURE_BITS) // pieces) for i in range(pieces + 1)]
+    edges = np.unique(np.concatenate([_hub_links(table, low, high) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]), axis=0)
     release_memory()
-    return pa.table({"src": edges[:, 0], "dst": edges[:, 1]})
+    return pa.table({"src": edges[:, 0], "dst": edges[:, 1], "block": pa.nulls(len(edges), pa.binary())})
 
 
 def linked_forest(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -279,11 +298,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     text_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, math.ceil(text_bytes / BUCKET_BYTES))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col).cast("long"), text_col).alias("print"), F.col(text_col).alias("text"))
-    signed = stored(rows.mapInArrow(_sign(size, percent, buckets), "bucket int, base long, block binary"), "signatures")
-    documents = signed.where("bucket = -1").select("base", "block").mapInArrow(
+    signed = rows.mapInArrow(_sign(size, percent, buckets), "bucket long, base long, block binary")
+    chained = stored(signed.groupBy("bucket").applyInArrow(_chain, "src long, dst long, block binary"), "chains")
+    documents = chained.where("block IS NOT NULL").select("src", "block").mapInArrow(
         _documents, "id long, print long, digest long, n_shingles long, lead long"
     )
-    chains = signed.where("bucket >= 0").groupBy("bucket").applyInArrow(_chain, "src long, dst long")
+    chains = chained.where("block IS NULL").select("src", "dst")
     # Each band of sizes has chains of its own, so a document is in two groups at most.
     groups = connected_components(chains).select(F.col("vertex").bitwiseAND(-2).alias("lead"), F.col("component").alias("grp"))
 
@@ -297,13 +317,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int").alias("blocks"),
         F.count(F.lit(1)).alias("members"),
     ).where("members > 1")
-    members = skew_split_join(sets, blocks, "grp").select(
+    members = stored(skew_split_join(sets, blocks, "grp").select(
         "print", "digest", "grp",
         F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("own"), "blocks",
-    )
+    ), "members")
     # Every two blocks of a group meet in one comparison.
     meet = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least(b, "own").alias("a"), F.greatest(b, "own").alias("b"))))
-    texts = rows.join(members, "print").select("grp", "digest", "text", meet.alias("pair"))
+    candidates = mark_possible(rows.select("print", "text"), members, "print", "candidate").where("candidate")
+    texts = candidates.join(members, "print").select("grp", "digest", "text", meet.alias("pair"))
     links = texts.groupBy("grp", "pair").applyInArrow(_compare(size, percent), "src long, dst long")
     components = stored(connected_components(links).select(F.col("vertex").alias("digest"), "component"), "components")
 
@@ -320,7 +341,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near copies: of each group, that with the smallest id stays."""
-    key = unused(docs, "row_key")
-    stay = near_duplicates(docs, size, percent, id_col, text_col).where("stays").select(F.col("row_key").alias(key))
-    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col).cast("long"), text_col))
-    return keyed.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)
+    key, flag = unused(docs, "row_key"), unused(docs, "moves")
+    found = near_duplicates(docs, size, percent, id_col, text_col).select(F.col("row_key").alias(key), "stays")
+    # Documents that go or are repeated are few: only what may be one of them is moved.
+    few = stored(found.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.bool_or("stays").alias("stays")).where("n > 1 OR NOT stays"), "copies")
+    keyed = mark_possible(docs.withColumn(key, F.xxhash64(F.col(id_col).cast("long"), text_col)), few, key, flag)
+    moved = keyed.where(flag).join(few.where("NOT stays").select(key), key, "left_anti").dropDuplicates([key])
+    return keyed.where(~F.col(flag)).unionByName(moved).select(docs.columns)
