@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartolog.llm.blocks import slices
+from cartolog.llm.blocks import release_memory, slices
 from cartolog.llm.columns import unused
 from cartolog.llm.words import column_bytes
 
@@ -192,6 +192,7 @@ def identify_language(
         lang, foreign = pa.array(m.languages).take(pa.array(first)), bits.min(1) >= 8 * sizes + SURE_BITS
         if only_learned:
             lang, score = pc.if_else(pa.array(foreign), UNDETERMINED, lang), np.where(foreign, 0.0, score)
+        release_memory()
         return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
 
     has_letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))

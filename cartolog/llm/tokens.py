@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,23 @@ class ByteTokenizer:
     def __init__(self, folder: str, name: str = "byte_bpe_50k"):
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.words = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.whole = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+        self.file = os.path.join(folder, f"{name}.json")
         self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
+        # Few texts hold special tokens, so the large tokenizer is loaded again only for those.
+        del self.whole
+        self.words = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
         self._forget()
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return Tokenizer.from_file(self.file)
+
     def _forget(self) -> None:
         self.key = np.zeros(SLOTS, dtype=np.uint64)
-        self.place = np.zeros(SLOTS, dtype=np.int64)
+        self.place = np.zeros(SLOTS, dtype=np.int32)
         self.size = np.zeros(SLOTS, dtype=np.int32)
         self.ids, self.used = np.zeros(KEPT_IDS, dtype=np.uint32), 0
 
@@ -68,8 +75,8 @@ class ByteTokenizer:
         key = Words(data, start, end, offsets).hashes() ^ plain
         slot = (key >> np.uint64(40)).astype(np.int64) % SLOTS
         missing = np.flatnonzero(self.key[slot] != key)
-        place, size = self.place[slot], self.size[slot].astype(np.int64)
-        pool = self.ids
+        place, size = self.place[slot].astype(np.int64), self.size[slot].astype(np.int64)
+        pool, known = self.ids, self.used
         if len(missing):
             _, first, group = np.unique(key[missing], return_index=True, return_inverse=True)
             new = missing[first]
@@ -81,8 +88,8 @@ class ByteTokenizer:
                 self.key[slot[new]], self.place[slot[new]], self.size[slot[new]] = key[new], self.used + places, sizes
                 self.used += len(ids)
             # This slice's words may share slots, so it reads its own from beside the table.
-            pool = np.concatenate([pool, ids])
-            place[missing], size[missing] = KEPT_IDS + places[group], sizes[group]
+            pool = np.concatenate([pool[:known], ids])
+            place[missing], size[missing] = known + places[group], sizes[group]
         total = np.concatenate([[0], np.cumsum(size)])
         index = np.arange(total[-1]) + np.repeat(place - total[:-1], size)
         return pool[index], total[np.searchsorted(start, offsets)]
