@@ -195,6 +195,8 @@ def identify_language(
         release_memory()
         return pa.StructArray.from_arrays([lang, pa.array(score)], ["lang", "score"])
 
+    # Else a filter on the language would score every text a second time, in a second worker.
+    best = best.asNondeterministic()
     has_letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     key = unused(docs, "found")
     found = docs.withColumn(key, best(F.concat(F.lit(_LEAD), F.col(text_col))))

@@ -24,8 +24,10 @@ from cartolog.llm.words import Words, column_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-#: Slots of the table of words, and ids that it holds before it starts anew.
-SLOTS, KEPT_IDS = 1 << 21, 1 << 23
+#: Slots of the table of words, and ids that it holds before it starts anew: 32 MB in all.
+SLOTS, KEPT_IDS = 1 << 20, 1 << 22
+#: Bytes of text whose words are looked up at a time; this needs some fifty times as much for them.
+LOOKUP_BYTES = 1 << 19
 
 
 class ByteTokenizer:
@@ -57,7 +59,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and the rows' offsets into it; a null text has none."""
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for a, b in slices(np.diff(column_bytes(texts)[1]), 2 << 20):
+        for a, b in slices(np.diff(column_bytes(texts)[1]), LOOKUP_BYTES):
             found, offsets = self._slice(texts.slice(a, b - a))
             ids.append(found)
             counts.append(np.diff(offsets))

@@ -14,8 +14,8 @@ import pyarrow as pa
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
-#: Bytes hashed at a time; bounds the scratch arrays whatever a text's length.
-SEGMENT = 1 << 20
+#: Bytes hashed at a time; bounds the scratch arrays, of which a worker keeps two, whatever a text's length.
+SEGMENT = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -1,6 +1,7 @@
 """Round trips and brute force for the other corpus operators, on made-up rows."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,23 @@ def test_languages(spark):
     assert [r.found for r in identify_language(other, train(docs)).collect()] == [1, 2, 3, 4]
 
 
+def test_a_filter_on_the_language_scores_texts_once(spark):
+    docs = spark.createDataFrame([(1, "the cat", "en"), (2, "der Hund", "de"), (3, "1", "de")], "doc_id long, text string, lang string")
+    found = identify_language(docs, train(docs)).where("lang_pred != 'und'")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2]
+
+
+def test_tokenizer_needs_little_memory():
+    texts = pa.array([" ".join(f"w{7919 * i % 200_003}" for i in range(j, j + 2000)) for j in range(0, 600_000, 2000)])
+    tracemalloc.start()
+    try:
+        ByteTokenizer(os.environ["TOKENIZER_DIR"]).encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_is_gapless_and_complete(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [None, "", " ", "word", "two words\n\n and  more", "<|endoftext|> x", "long text " * 40] + [f"text {i} " * (i % 9) for i in range(60)]
