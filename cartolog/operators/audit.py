duplicate_id_report: count ids first, detail only repeated ones

Symptom: The report wrote and read 60 MB of shuffle for a 0.07 GB table of 807,412 rows.
Evidence: Its distinct counts tripled every row before the first of two shuffles (2,404,438 rows), though only 7,362 ids are repeated.
Fix: Count the rows of each id first, then merge-join the store with the repeated ids and run the distinct counts on what is left; nothing is broadcast.
Effect: at 1 GB of input CPU 222 -> 145 s, shuffle 0.64 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 436 -> 152 MB; at 6 GB of input CPU 729 -> 323 s, shuffle 3.91 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 1074 -> 441 MB; with hot keys, at 1 GB of input CPU 156 -> 152 s, shuffle 0.64 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 436 -> 152 MB.

@@ -18,15 +18,17 @@ def rows_per_file(store: DataFrame) -> DataFrame:
 
 
 def duplicate_id_report(normalized: DataFrame) -> DataFrame:
-    """Ids stored in two or more rows, with rows, files and distinct closing times."""
+    """Ids stored in two or more rows, with rows, files and distinct closing times.
+
+    The distinct counts shuffle a row several times over, so ids are counted
+    first and only the rows of repeated ids go on.  Repeated ids grow with the
+    store and are therefore merged, never broadcast.
+    """
+    repeated = normalized.groupBy(F.col("id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
     return (
-        normalized.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("filename").alias("files"),
-            F.count_distinct("closed_at").alias("closings"),
-        )
-        .where(F.col("rows") >= 2)
+        normalized.join(repeated.hint("merge"), F.col("id").eqNullSafe(F.col("repeated_id")))
+        .groupBy("id", "rows")
+        .agg(F.count_distinct("filename").alias("files"), F.count_distinct("closed_at").alias("closings"))
     )
 
 

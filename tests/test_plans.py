@@ -50,6 +50,14 @@ def test_only_manifest_is_broadcast(spark, sf001):
         assert "period_manifest" in part.split("FileScan")[1][:400] or "LocalTableScan" in part[:2000]
 
 
+def test_only_rows_of_repeated_ids_are_counted_distinct(spark, sf001):
+    plan = _plan(feature_jobs.duplicate_id_report_job(spark, sf001))
+    # Expand multiplies the rows for the distinct counts, so the join must come before it.
+    multiplied = plan.split("Expand")
+    assert len(multiplied) == 2 and "SortMergeJoin" in multiplied[1], plan
+    assert "BroadcastExchange" not in plan, plan
+
+
 def test_stored_node_positions_stay_in_place(spark, sf001):
     nodes, ways, _ = read_entities(spark, sf001)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

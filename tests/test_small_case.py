@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cartolog.operators import audit as au
 from cartolog.operators import changesets as cs
 from cartolog.operators import features as ft
 from cartolog.operators import reports as rp
@@ -79,3 +80,21 @@ def test_amenities(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, "iD", True, False), (2, "JOSM", False, True), (2, "JOSM", True, False), (99, "others", False, False),
     ]
+
+
+def test_repeated_ids(spark):
+    a, b = T(2024, 1, 1), T(2024, 1, 2)
+    # Made-up rows: ids and times may be missing, and whole rows may repeat.
+    rows = [
+        (1, "x", a),
+        (2, "x", a), (2, "x", a),
+        (3, "x", a), (3, "y", b), (3, "y", None),
+        (0, None, None), (0, None, None),
+        (None, "x", a), (None, "y", a),
+    ]
+    schema = "id bigint, filename string, closed_at timestamp"
+    found = au.duplicate_id_report(spark.createDataFrame(rows, schema))
+    assert found.columns == ["id", "rows", "files", "closings"]
+    assert {tuple(r) for r in found.collect()} == {(2, 2, 1, 1), (3, 3, 2, 2), (0, 2, 0, 0), (None, 2, 2, 1)}
+    assert au.duplicate_id_report(spark.createDataFrame(rows[:1], schema)).count() == 0
+    assert au.duplicate_id_report(spark.createDataFrame([], schema)).count() == 0
